@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slaframe.config import DEFAULT_SETTINGS, Settings
-from slaframe.operators import binding, kpis, manifest, periods, treat
+from slaframe.operators import binding, compare, filters, findings, kpis, manifest, periods, quality, rankings, treat
 from slaframe.sources.tables import ExportTables
 
 
@@ -124,3 +124,166 @@ def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) ->
 
 def approx_top_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.approx_top_requests(current(spark, tables_dir))
+
+
+# Agents and rankings ------------------------------------------------------------
+
+
+def agent_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.agent_scorecard(current(spark, tables_dir))
+
+
+def agent_quality_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.agent_quality_ranking(rankings.agent_scorecard(current(spark, tables_dir)))
+
+
+def agent_workload_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.agent_workload_ranking(rankings.agent_scorecard(current(spark, tables_dir)))
+
+
+def agent_handling_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.agent_handling_time(rankings.agent_scorecard(current(spark, tables_dir)))
+
+
+def top_agents_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_agents_status_mix(current(spark, tables_dir))
+
+
+def top_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_by_volume(current(spark, tables_dir))
+
+
+def top_breach_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_breach_causes(current(spark, tables_dir))
+
+
+def top_delay_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_delay_causes(current(spark, tables_dir))
+
+
+# Comparisons ------------------------------------------------------------------------
+
+
+def frequency_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare.frequency_comparison(current(spark, tables_dir))
+
+
+def status_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare.status_comparison(current(spark, tables_dir))
+
+
+def kpi_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare.kpi_comparison(current(spark, tables_dir))
+
+
+def desk_kpi_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare.desk_kpi_comparison(current(spark, tables_dir))
+
+
+def customer_kpi_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare.customer_kpi_comparison(current(spark, tables_dir))
+
+
+def status_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare.status_by_period(current(spark, tables_dir))
+
+
+def top_comparison_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare.top_comparison_long(compare.frequency_comparison(current(spark, tables_dir)))
+
+
+def top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cur = current(spark, tables_dir)
+    return compare.top_movers(compare.frequency_comparison(cur), compare.month_pairs(cur))
+
+
+# Findings -------------------------------------------------------------------------------
+
+
+def sla_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.sla_rating(current(spark, tables_dir))
+
+
+def category_sla_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.category_sla_rating(current(spark, tables_dir))
+
+
+def kpi_delta_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.kpi_delta_verdicts(current(spark, tables_dir))
+
+
+def change_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.change_findings(current(spark, tables_dir))
+
+
+def customer_change_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.change_findings(current(spark, tables_dir), ["customer"], "either").select(
+        "period", "customer", "ordinal", "rule", "direction", "difference"
+    )
+
+
+def attention_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.attention_alerts(current(spark, tables_dir))
+
+
+def customer_attention_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.attention_alerts(current(spark, tables_dir), ["customer"], "current")
+
+
+def main_concern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.main_concern(current(spark, tables_dir))
+
+
+def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.executive_summary(current(spark, tables_dir))
+
+
+# Quality audits --------------------------------------------------------------------------
+
+
+def completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.completeness_audit(current(spark, tables_dir))
+
+
+def totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.totals_reconciliation(current(spark, tables_dir))
+
+
+def audit_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.audit_matrix(current(spark, tables_dir))
+
+
+# Saved filters -----------------------------------------------------------------------------
+
+
+def _presets(spark: SparkSession, tables_dir: str):
+    t = load(spark, tables_dir)
+    return treat.current_tickets(treat.treated_tickets(t)), filters.load_presets(t.filter_presets)
+
+
+def dimension_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.dimension_filter(*_presets(spark, tables_dir))
+
+
+def opened_range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.opened_range_filter(*_presets(spark, tables_dir))
+
+
+def baseline_filter_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.baseline_filter_scope(*_presets(spark, tables_dir))
+
+
+def preset_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.preset_kpis(*_presets(spark, tables_dir))
+
+
+def filter_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.filter_coverage(*_presets(spark, tables_dir))
+
+
+def filter_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.filter_domains(current(spark, tables_dir))
+
+
+def opened_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.opened_date_bounds(current(spark, tables_dir))
