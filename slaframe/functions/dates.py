@@ -1,9 +1,8 @@
 """Date-cell parsing without time zones.
 
-Cells are matched against the accepted layouts with regular expressions and
-assembled with ``try_make_timestamp_ntz``, which returns null for impossible
-fields (31 February, month 0, hour 24).  Nothing here depends on the session
-time zone, so a daylight-saving gap can never move a ticket.
+Each cell is parsed with the one accepted layout its shape allows; Spark's
+strict parser returns null for impossible fields (31 February, month 0, hour
+24).  Nothing here depends on the session time zone.
 """
 
 from __future__ import annotations
@@ -14,25 +13,17 @@ from pyspark.sql import functions as F
 from slaframe.config import NULL_TOKENS
 from slaframe.functions.text import trim_ws
 
-# Day-first layouts: d/M/yyyy, d/M/yyyy H:mm and d/M/yyyy H:mm:ss.
-DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
-# ISO layouts: yyyy-MM-dd, yyyy-MM-dd HH:mm and yyyy-MM-dd HH:mm:ss.
-ISO = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2})(?::(\d{2}))?)?$"
+# Accepted layouts.  The layout of a cell is told apart by cheap shape tests
+# (ISO dates have '-' at position 5; the length or the number of ':' gives the
+# time part), so each cell is parsed once, with one pattern.
+ISO_BY_LENGTH = {19: "yyyy-MM-dd HH:mm:ss", 16: "yyyy-MM-dd HH:mm", 10: "yyyy-MM-dd"}
+DAY_FIRST_BY_COLONS = {2: "d/M/yyyy H:mm:ss", 1: "d/M/yyyy H:mm", 0: "d/M/yyyy"}
 # Spreadsheet day serial: days since 1899-12-30 00:00, with an optional fraction.
 SERIAL = r"^\d+(?:\.\d+)?$"
 SERIAL_EPOCH = "1899-12-30 00:00:00"
 # Serial of 9999-12-31, the last day a timestamp can hold.
 MAX_SERIAL = 2958466.0
-
-
-def _assemble(parts: Column, y: int, m: int, d: int) -> Column:
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).try_cast("int")
-
-    return F.try_make_timestamp_ntz(
-        part(y), part(m), part(d), F.coalesce(part(4), F.lit(0)), F.coalesce(part(5), F.lit(0)),
-        F.coalesce(part(6), F.lit(0)),
-    )
+UNIX_EPOCH = "1970-01-01 00:00:00"
 
 
 def date_cell_text(cell: Column) -> Column:
@@ -41,23 +32,38 @@ def date_cell_text(cell: Column) -> Column:
     return F.when(t.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(t)
 
 
+def _pattern(t: Column) -> Column:
+    """The one layout a text can be in, or null."""
+    iso = F.substring(t, 5, 1) == "-"
+    n = F.length(t)
+    colons = n - F.length(F.replace(t, F.lit(":"), F.lit("")))
+    out = None
+    for length, fmt in ISO_BY_LENGTH.items():
+        cond = iso & (n == length)
+        out = F.when(cond, fmt) if out is None else out.when(cond, fmt)
+    for count, fmt in DAY_FIRST_BY_COLONS.items():
+        out = out.when(~iso & (colons == count), fmt)
+    return out
+
+
 def parse_ticket_timestamp(cell: Column, allow_serial: Column | bool = False) -> Column:
     """Parse one date cell into ``timestamp_ntz``; null when missing or unparseable.
 
-    ``allow_serial`` (a boolean column or constant) enables spreadsheet day
-    serials, rounded to the nearest second; only workbook files carry them.
+    Fields must form a real date and time ('31/02/2025 10:00' fails).  The text
+    is parsed as a UTC instant and turned into wall-clock time through epoch
+    seconds, so the session time zone and its daylight-saving gaps never move
+    a ticket.  ``allow_serial`` (a boolean column or constant) also accepts
+    spreadsheet day serials, rounded to the nearest second; only workbook
+    files carry them.
     """
     t = date_cell_text(cell)
+    instant = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.concat(_pattern(t), F.lit(" Z")))
+    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(UNIX_EPOCH).cast("timestamp_ntz"))
     serial_ok = allow_serial if isinstance(allow_serial, Column) else F.lit(bool(allow_serial))
     days = t.try_cast("double")
     seconds = F.round(days * F.lit(86400.0)).try_cast("long")
     from_serial = F.timestamp_add("SECOND", seconds, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
-    parts = F.split(t, "[-/ :]")
-    return (
-        F.when(t.rlike(DAY_FIRST), _assemble(parts, 3, 2, 1))
-        .when(t.rlike(ISO), _assemble(parts, 1, 2, 3))
-        .when(serial_ok & t.rlike(SERIAL) & (days < F.lit(MAX_SERIAL)), from_serial)
-    )
+    return F.when(serial_ok & t.rlike(SERIAL) & (days < F.lit(MAX_SERIAL)), from_serial).otherwise(wall_clock)
 
 
 def hours_between(start: Column, end: Column) -> Column:

@@ -17,6 +17,13 @@ from slaframe.config import NULL_TOKENS, SENTINEL
 # Characters Python's str.isspace() treats as white space, as a Java regex class.
 WS_CLASS = r"[\t\n\x0B\f\r \x1C-\x1F\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 
+# The same characters as a plain string, for btrim.
+WS_CHARS = "".join(
+    chr(c)
+    for c in (*range(0x09, 0x0E), 0x20, *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+              0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+)
+
 # Code-point ranges folded to ASCII by the match key: Latin-1 Supplement,
 # Latin Extended-A/B, Latin Extended Additional and the letter-like
 # superscripts and ordinals that appear in headers such as "Nº".
@@ -25,7 +32,7 @@ _FOLD_RANGES = ((0x00A0, 0x024F), (0x1E00, 0x1EFF), (0x2070, 0x209F))
 
 def trim_ws(c: Column) -> Column:
     """Remove Unicode white space at both ends; inner text is kept as is."""
-    return F.regexp_replace(c, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def collapse_ws(c: Column) -> Column:
@@ -66,7 +73,9 @@ def _fold_table() -> tuple[str, str]:
             if len(base) == 1 and base != ch:
                 src.append(ch)
                 dst.append(base)
-    return "".join(src), "".join(dst)
+    # Combining diacritical marks come last without a counterpart: translate drops them.
+    marks = [chr(cp) for cp in range(0x0300, 0x0370)]
+    return "".join(src + marks), "".join(dst)
 
 
 def match_key(c: Column) -> Column:
@@ -77,7 +86,6 @@ def match_key(c: Column) -> Column:
     """
     src, dst = _fold_table()
     folded = F.translate(F.lower(F.coalesce(c, F.lit(""))), src, dst)
-    folded = F.regexp_replace(folded, r"\p{M}+", "")
     return F.trim(F.regexp_replace(folded, "[^a-z0-9]+", " "))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slaframe.config import DEFAULT_SETTINGS, Settings
 from slaframe.operators import binding, compare, filters, findings, kpis, manifest, periods, quality, rankings, treat
+from slaframe.session import materialize
 from slaframe.sources.tables import ExportTables
 
 
@@ -21,8 +22,12 @@ def load(spark: SparkSession, tables_dir: str) -> ExportTables:
 
 
 def current(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Current treated rows: the export that counts for each desk and month."""
-    return treat.current_tickets(treat.treated_tickets(load(spark, tables_dir), settings))
+    """Current treated rows: the export that counts for each desk and month.
+
+    The rows are written once to the shared checkpoint folder; every report
+    branch then reads that copy.
+    """
+    return materialize(treat.current_tickets(treat.treated_tickets(load(spark, tables_dir), settings)))
 
 
 # Ingest and treatment -------------------------------------------------------
@@ -42,7 +47,7 @@ def period_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def period_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return periods.period_labels(treat.treated_tickets(load(spark, tables_dir)))
+    return periods.period_labels(current(spark, tables_dir))
 
 
 def date_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +76,7 @@ def latest_export_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load(spark, tables_dir)
-    catalog = binding.file_catalog(t)
+    catalog = materialize(binding.file_catalog(t))
     return manifest.repeated_record_audit(t, treat.treated_tickets(t, catalog=catalog), catalog=catalog)
 
 
@@ -257,8 +262,7 @@ def audit_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _presets(spark: SparkSession, tables_dir: str):
-    t = load(spark, tables_dir)
-    return treat.current_tickets(treat.treated_tickets(t)), filters.load_presets(t.filter_presets)
+    return current(spark, tables_dir), filters.load_presets(load(spark, tables_dir).filter_presets)
 
 
 def dimension_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """The treated ticket table and the per-record operators it is built from.
 
-Records are joined to the (broadcast, size-checked) file catalog on file_id;
-every derived column is then a built-in expression over the record's cells at
-the positions bound for its file.  No shuffle is needed until exact copies of
-a record (same file_id and line_no) are folded, which shuffles only the narrow
-treated columns, never the raw cells.
+Records are joined to the (broadcast, size-checked) file catalog on file_id
+and reduced to the cells bound for their file; every derived column is then a
+built-in expression over those cells.  The only shuffle hash-partitions the
+narrow bound cells on (file_id, line_no): it spreads the parsing over all
+cores and is reused to fold exact copies of a record.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from slaframe.config import DATE_ROLES, DEFAULT_SETTINGS, Settings
 from slaframe.functions.dates import date_cell_text, hours_between, parse_ticket_timestamp
 from slaframe.functions.text import clean_label, clean_name, match_key, match_key_py, null_tokens, trim_ws
 from slaframe.operators.binding import file_catalog
-from slaframe.session import maybe_broadcast, read_config
+from slaframe.session import materialize, maybe_broadcast, read_config
 from slaframe.sources.tables import ExportTables
 
 TREATED_COLUMNS = (
@@ -88,29 +88,31 @@ def load_customer_rules(customer_rules: DataFrame, settings: Settings = DEFAULT_
 
 
 def consolidate_customer(
-    company: Column, requester: Column, rules: list[CustomerRule]
-) -> tuple[Column, Column]:
-    """(customer, rule_priority): the first rule that fires names the customer.
+    company: Column, requester: Column, rules: list[CustomerRule],
+    company_key: Column | None = None, requester_key: Column | None = None,
+) -> Column:
+    """struct(customer, rule_priority): the first rule that fires names the customer.
 
     A rule fires when the requester's match key contains its requester text
     and, unless its company text is null, the company's match key contains
-    that.  Without a firing rule the cleaned company is the customer.
+    that.  Without a firing rule the cleaned company is the customer.  Pass
+    precomputed keys to avoid deriving them once per rule.
     """
+    fallback = F.struct(company.alias("customer"), F.lit(None).cast("int").alias("rule_priority"))
     if not rules:
-        return company, F.lit(None).cast("int")
-    company_key, requester_key = match_key(company), match_key(requester)
-    customer, priority = None, None
+        return fallback
+    company_key = company_key if company_key is not None else match_key(company)
+    requester_key = requester_key if requester_key is not None else match_key(requester)
+    chain = None
     for rule in rules:
         fires = requester_key.contains(F.lit(rule.requester_key))
         if rule.company_key is not None:
             fires = fires & company_key.contains(F.lit(rule.company_key))
-        if customer is None:
-            customer = F.when(fires, F.lit(rule.canonical_name))
-            priority = F.when(fires, F.lit(rule.priority))
-        else:
-            customer = customer.when(fires, F.lit(rule.canonical_name))
-            priority = priority.when(fires, F.lit(rule.priority))
-    return customer.otherwise(company), priority.cast("int")
+        named = F.struct(
+            F.lit(rule.canonical_name).alias("customer"), F.lit(rule.priority).cast("int").alias("rule_priority")
+        )
+        chain = F.when(fires, named) if chain is None else chain.when(fires, named)
+    return chain.otherwise(fallback)
 
 
 def classify(
@@ -136,54 +138,117 @@ def classify(
     }
 
 
+# Raw cells extracted per record: name -> catalog position column.
+RAW_CELLS = {
+    "company": "pos_company",
+    "requester": "pos_requester",
+    "opened_at": "pos_opened_at",
+    "closed_at": "pos_closed_at",
+    "due_at": "pos_due_at",
+    "ticket_id": "pos_ticket_id",
+    "main_category": "main_category_pos",
+    "type": "type_pos",
+    "item": "item_pos",
+    "request_alt": "request_alt_pos",
+    "agent": "agent_pos",
+}
+
+
+def cell(pos_col: str) -> Column:
+    """The record's cell at the file's bound position; null when unbound, absent or missing."""
+    return null_tokens(F.try_element_at(F.col("cells"), F.col(pos_col)))
+
+
 def records_with_layout(
     tables: ExportTables, settings: Settings = DEFAULT_SETTINGS, catalog: DataFrame | None = None
 ) -> DataFrame:
-    """Records of accepted files joined to their file's layout (broadcast when small)."""
-    catalog = catalog if catalog is not None else file_catalog(tables, settings)
+    """Bound cells of every record of an accepted file, spread over the cluster.
+
+    Records are joined to their file's layout (broadcast when the catalog is
+    small), reduced to the bound cells (``raw_<name>``, missing tokens already
+    null) and hash-partitioned on (file_id, line_no) into
+    ``spark.sql.shuffle.partitions`` parts.  The parsing that follows then
+    runs on every core even when a source file arrives as one split, and the
+    folding of record copies reuses this partitioning instead of shuffling
+    again.  Only the narrow bound cells move, never free-text columns.
+    """
+    catalog = catalog if catalog is not None else materialize(file_catalog(tables, settings))
     layout = catalog.filter(F.col("accepted")).select(*_CATALOG_FIELDS)
-    return tables.export_rows.join(maybe_broadcast(layout, settings.broadcast_row_limit), "file_id")
+    joined = tables.export_rows.join(maybe_broadcast(layout, settings.broadcast_row_limit), "file_id")
+    narrow = joined.select(
+        "file_id",
+        "line_no",
+        "desk",
+        "period",
+        "superseded",
+        "agent_is_approximate",
+        "is_workbook",
+        F.col("pos_requester").isNotNull().alias("has_requester"),
+        F.col("type_pos").isNotNull().alias("has_type_item"),
+        *[cell(pos).alias(f"raw_{name}") for name, pos in RAW_CELLS.items()],
+    )
+    parts = int(tables.export_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return narrow.repartition(parts, "file_id", "line_no")
 
 
-def cell(pos_col: str) -> Column:
-    """The record's cell at the file's bound position; null when unbound, absent or missing."""
-    return null_tokens(F.try_element_at(F.col("cells"), F.col(pos_col)))
+def raw(name: str) -> Column:
+    """A bound cell extracted by :func:`records_with_layout`."""
+    return F.col(f"raw_{name}")
 
 
 def derive_ticket_columns(records: DataFrame, rules: list[CustomerRule], settings: Settings) -> DataFrame:
-    """Derived ticket columns over records joined to their layout (no shuffle)."""
+    """Derived ticket columns over the bound cells of each record (no shuffle).
+
+    Intermediate values used several times (cleaned names, their match keys,
+    trimmed date texts) are projected first, so each is computed once per row.
+    """
     s = settings.sentinel
-    company = clean_name(cell("pos_company"), s)
-    requester = F.when(F.col("pos_requester").isNull(), F.lit("")).otherwise(clean_name(cell("pos_requester"), s))
-    customer, rule_priority = consolidate_customer(company, requester, rules)
     request = F.when(
-        F.col("type_pos").isNotNull(),
+        F.col("has_type_item"),
         F.concat(
-            F.coalesce(trim_ws(cell("type_pos")), F.lit(s)),
+            F.coalesce(trim_ws(raw("type")), F.lit(s)),
             F.lit(" - "),
-            F.coalesce(trim_ws(cell("item_pos")), F.lit(s)),
+            F.coalesce(trim_ws(raw("item")), F.lit(s)),
         ),
-    ).otherwise(clean_label(cell("request_alt_pos"), s))
-    stamps = {
-        role: parse_ticket_timestamp(cell(f"pos_{role}"), F.col("is_workbook")) for role in DATE_ROLES
-    }
-    base = records.select(
+    ).otherwise(clean_label(raw("request_alt"), s))
+    cleaned = records.select(
         "file_id",
         "line_no",
         "desk",
         "period",
-        trim_ws(cell("pos_ticket_id")).alias("ticket_id"),
-        customer.alias("customer"),
-        rule_priority.alias("rule_priority"),
-        clean_label(cell("main_category_pos"), s).alias("main_category"),
+        "superseded",
+        "agent_is_approximate",
+        "is_workbook",
+        trim_ws(raw("ticket_id")).alias("ticket_id"),
+        clean_name(raw("company"), s).alias("_company"),
+        F.when(~F.col("has_requester"), F.lit("")).otherwise(clean_name(raw("requester"), s)).alias("_requester"),
+        clean_label(raw("main_category"), s).alias("main_category"),
         request.alias("request"),
-        clean_label(cell("agent_pos"), s).alias("agent"),
+        clean_label(raw("agent"), s).alias("agent"),
+        *[date_cell_text(raw(r)).alias(f"_{r}") for r in DATE_ROLES],
+    )
+    keyed = cleaned.withColumns(
+        {"_company_key": match_key(F.col("_company")), "_requester_key": match_key(F.col("_requester"))}
+    )
+    named = consolidate_customer(
+        F.col("_company"), F.col("_requester"), rules, F.col("_company_key"), F.col("_requester_key")
+    )
+    base = keyed.select(
+        "file_id",
+        "line_no",
+        "desk",
+        "period",
+        "ticket_id",
+        named.alias("_named"),
+        "main_category",
+        "request",
+        "agent",
         "agent_is_approximate",
-        *[stamps[r].alias(r) for r in DATE_ROLES],
+        *[parse_ticket_timestamp(F.col(f"_{r}"), F.col("is_workbook")).alias(r) for r in DATE_ROLES],
         "superseded",
-    )
+    ).select("*", F.col("_named.customer").alias("customer"), F.col("_named.rule_priority").alias("rule_priority"))
     status = classify(F.col("opened_at"), F.col("closed_at"), F.col("due_at"), settings)
-    return base.withColumns(status)
+    return base.drop("_named").withColumns(status)
 
 
 def treated_with_rules(
@@ -222,12 +287,12 @@ def date_parse_audit(tables: ExportTables, settings: Settings = DEFAULT_SETTINGS
     Files without records still get their rows (with zeros), so the record
     counts are left-joined onto the per-file role list.
     """
-    catalog = file_catalog(tables, settings)
+    catalog = materialize(file_catalog(tables, settings))
     records = records_with_layout(tables, settings, catalog).dropDuplicates(["file_id", "line_no"])
     aggs = []
     for role in DATE_ROLES:
-        text = date_cell_text(cell(f"pos_{role}"))
-        parsed = parse_ticket_timestamp(cell(f"pos_{role}"), F.col("is_workbook"))
+        text = date_cell_text(raw(role))
+        parsed = parse_ticket_timestamp(raw(role), F.col("is_workbook"))
         aggs += [
             F.count_if(text.isNull()).alias(f"{role}__missing"),
             F.count_if(parsed.isNotNull()).alias(f"{role}__parsed"),

@@ -40,11 +40,25 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local-mode session without one gets a fresh folder of its own.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if path:
-        return str(path).rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    path = tempfile.mkdtemp(prefix="slaframe-")
+    current = sc.getCheckpointDir()
+    if current:
+        return str(current).rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="slaframe-")
     sc.setCheckpointDir(path)
-    return path
+    return str(sc.getCheckpointDir() or path).rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used where one intermediate result feeds several branches of a job: the
+    work runs once, later plans start from the written copy instead of
+    repeating a long lineage, and a lost executor re-reads the copy rather
+    than recomputing it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
