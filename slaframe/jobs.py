@@ -9,11 +9,15 @@ checkpoint folder unless an output folder is given.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slaframe.config import DEFAULT_SETTINGS, Settings
 from slaframe.operators import binding, compare, filters, findings, kpis, manifest, periods, quality, rankings, treat
-from slaframe.session import materialize
+from slaframe.plans import ingest, reports
+from slaframe.session import materialize, shared_dir
+from slaframe.sources import records
 from slaframe.sources.tables import ExportTables
 
 
@@ -291,3 +295,42 @@ def filter_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def opened_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filters.opened_date_bounds(current(spark, tables_dir))
+
+
+# Stored tables and report bundles ------------------------------------------------------------
+
+
+def new_store(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's output under the session's shared checkpoint folder."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ingest_treat_exports(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    return ingest.ingest_treat_exports(load(spark, tables_dir), store or new_store(spark, "store"))
+
+
+def treated_month_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    return ingest.treated_month_upsert(load(spark, tables_dir), store or new_store(spark, "store"))
+
+
+def ingest_restart_resume(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    return ingest.ingest_restart_resume(load(spark, tables_dir), store or new_store(spark, "store"))
+
+
+def single_month_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    return reports.single_month_report(current(spark, tables_dir), out or new_store(spark, "report"))
+
+
+def comparison_history_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    return reports.comparison_history_report(current(spark, tables_dir), out or new_store(spark, "report"))
+
+
+# Record-level views ---------------------------------------------------------------------------
+
+
+def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.csv_ingest(load(spark, tables_dir))
+
+
+def workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.workbook_ingest(load(spark, tables_dir))
