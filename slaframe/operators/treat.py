@@ -159,22 +159,22 @@ def cell(pos_col: str) -> Column:
     return null_tokens(F.try_element_at(F.col("cells"), F.col(pos_col)))
 
 
-def records_with_layout(
-    tables: ExportTables, settings: Settings = DEFAULT_SETTINGS, catalog: DataFrame | None = None
+def bound_cells(
+    records: DataFrame, catalog: DataFrame, settings: Settings = DEFAULT_SETTINGS, spread: bool = True,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Bound cells of every record of an accepted file, spread over the cluster.
+    """Bound cells of records of accepted files, one column ``raw_<name>`` per cell.
 
     Records are joined to their file's layout (broadcast when the catalog is
-    small), reduced to the bound cells (``raw_<name>``, missing tokens already
-    null) and hash-partitioned on (file_id, line_no) into
-    ``spark.sql.shuffle.partitions`` parts.  The parsing that follows then
-    runs on every core even when a source file arrives as one split, and the
-    folding of record copies reuses this partitioning instead of shuffling
-    again.  Only the narrow bound cells move, never free-text columns.
+    small) and reduced to the bound cells, missing tokens already null.  With
+    ``spread`` the rows are hash-partitioned on (file_id, line_no) into
+    ``spark.sql.shuffle.partitions`` parts: parsing then runs on every core
+    even when a source file arrives as one split, and folding record copies
+    reuses this partitioning instead of shuffling again.  Only the narrow
+    bound cells move, never free-text columns.
     """
-    catalog = catalog if catalog is not None else materialize(file_catalog(tables, settings))
-    layout = catalog.filter(F.col("accepted")).select(*_CATALOG_FIELDS)
-    joined = tables.export_rows.join(maybe_broadcast(layout, settings.broadcast_row_limit), "file_id")
+    layout = catalog.filter(F.col("accepted")).select(*_CATALOG_FIELDS, *extra)
+    joined = records.join(maybe_broadcast(layout, settings.broadcast_row_limit), "file_id")
     narrow = joined.select(
         "file_id",
         "line_no",
@@ -183,14 +183,25 @@ def records_with_layout(
         "superseded",
         "agent_is_approximate",
         "is_workbook",
+        *extra,
         F.col("pos_requester").isNotNull().alias("has_requester"),
         F.col("type_pos").isNotNull().alias("has_type_item"),
         *[cell(pos).alias(f"raw_{name}") for name, pos in RAW_CELLS.items()],
     )
-    parts = int(tables.export_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not spread:
+        return narrow
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return narrow.repartition(parts, "file_id", "line_no")
 
 
+def records_with_layout(
+    tables: ExportTables, settings: Settings = DEFAULT_SETTINGS, catalog: DataFrame | None = None
+) -> DataFrame:
+    """Bound cells of every record of an accepted file (see :func:`bound_cells`)."""
+    catalog = catalog if catalog is not None else materialize(file_catalog(tables, settings))
+    return bound_cells(tables.export_rows, catalog, settings)
+
+
 def raw(name: str) -> Column:
     """A bound cell extracted by :func:`records_with_layout`."""
     return F.col(f"raw_{name}")
