@@ -58,13 +58,18 @@ def _position(keys: Column, matches) -> Column:
     return F.nullif(F.array_position(F.transform(keys, matches), F.lit(True)), F.lit(0))
 
 
+def _contains(key: str):
+    """Element predicate 'header key contains ``key``' (one-argument lambda for transform)."""
+    return lambda h: h.contains(F.lit(key))
+
+
 def role_binding(keys: Column, alias_keys: list[str]) -> tuple[Column, Column]:
     """(bound position, pass) of one role over a column of header keys."""
     if not alias_keys:
         null_int = F.lit(None).cast("int")
         return null_int, null_int
     exact = F.coalesce(*[F.nullif(F.array_position(keys, F.lit(k)), F.lit(0)) for k in alias_keys])
-    loose = F.coalesce(*[_position(keys, lambda h, k=k: h.contains(F.lit(k))) for k in alias_keys])
+    loose = F.coalesce(*[_position(keys, _contains(k)) for k in alias_keys])
     pos = F.coalesce(exact, loose).cast("int")
     pass_no = F.when(exact.isNotNull(), F.lit(1)).when(loose.isNotNull(), F.lit(2)).cast("int")
     return pos, pass_no
