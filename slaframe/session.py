@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,12 +54,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds several branches of a job: the
-    work runs once, later plans start from the written copy instead of
-    repeating a long lineage, and a lost executor re-reads the copy rather
-    than recomputing it.
+    work runs once (a single write job), later plans start from the written
+    table instead of repeating a long lineage, reads of it get column pruning
+    and filter pushdown, and a lost executor re-reads the table rather than
+    recomputing it.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
