@@ -132,12 +132,12 @@ def upsert_files(tables: ExportTables, file_ids: DataFrame, store: str, settings
     register = materialize(with_superseded(register))
 
     new_rows = treated_tickets(subset, settings, catalog).drop("superseded")
-    touched = catalog.filter(F.col("accepted")).select("period").distinct()
+    touched = [r["period"] for r in catalog.filter(F.col("accepted")).select("period").distinct().collect()]
     old = read_treated(spark, store)
     rows = new_rows
     if old is not None:
         kept = (
-            old.join(F.broadcast(touched), "period", "left_semi")
+            old.filter(F.col("period").isin(touched))
             .join(maybe_broadcast(ids, settings.broadcast_row_limit), "file_id", "left_anti")
             .drop("superseded")
         )
