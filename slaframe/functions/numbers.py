@@ -12,11 +12,18 @@ def rate(within: Column, over: Column) -> Column:
     return F.when(judged == 0, F.lit(0.0)).otherwise(F.lit(100.0) * within / judged)
 
 
-def pct_change(current: Column, previous: Column) -> Column:
+def pct_change(current: Column, previous: Column, zero_to_zero: bool = True) -> Column:
     """Percent change from ``previous`` to ``current``.
 
-    0.0 when both are 0; null when only ``previous`` is 0.
+    With ``zero_to_zero`` (the comparison tables) 0 to 0 is 0.0 and any other
+    change from 0 is null.  Without it (the wording of findings) a zero or
+    null ``previous`` always gives null and a null ``current`` counts as 0.
     """
+    if not zero_to_zero:
+        cur = F.coalesce(current, F.lit(0))
+        return F.when((previous.isNull()) | (previous == 0), F.lit(None).cast("double")).otherwise(
+            F.lit(100.0) * (cur - previous) / previous
+        )
     return (
         F.when((previous == 0) & (current == 0), F.lit(0.0))
         .when(previous == 0, F.lit(None).cast("double"))

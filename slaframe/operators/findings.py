@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from slaframe.config import DEFAULT_SETTINGS, Settings
 from slaframe.operators.compare import frequency_comparison, metrics_long, month_pairs, paired_kpis, top_movers
+from slaframe.functions.numbers import pct_change
 from slaframe.operators.kpis import kpis_by, root_causes
 
 
@@ -212,7 +213,12 @@ def executive_summary(current: DataFrame, settings: Settings = DEFAULT_SETTINGS)
             F.lit("O volume de chamados "),
             direction(vol_d, "aumentou", "diminuiu", "manteve-se estável"),
             F.lit(" em relação a "), prev_label, F.lit(": "), _fmt_int(F.col("cur_total")),
-            F.lit(" chamados, contra "), _fmt_int(F.col("prev_total")), F.lit("."),
+            F.lit(" chamados, contra "), _fmt_int(F.col("prev_total")),
+            F.coalesce(
+                F.concat(F.lit(" ("), _fmt_signed(pct_change(F.col("cur_total"), F.col("prev_total"), False)), F.lit("%)")),
+                F.lit(""),
+            ),
+            F.lit("."),
         ),
         F.concat(
             F.lit("A taxa de SLA "),

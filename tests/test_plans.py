@@ -18,7 +18,8 @@ def _rows(df):
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    # A corrected April export uploaded later, a rejected file and a header-only file.
+    # Made-up exports for the test: a corrected April export uploaded later, a rejected file
+    # and a header-only file.
     extra_files = [
         (103, "desk01/tickets 2026-04 (corrigido).csv", "csv", "utf-8", ";", HEADER, dt.datetime(2026, 5, 20)),
         (104, "desk01/tickets 2026-03.csv", "csv", "utf-8", ";", ["Empresa", "Abertura", "Tipo"], dt.datetime(2026, 4, 2)),
