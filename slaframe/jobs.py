@@ -142,6 +142,10 @@ def agent_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rankings.agent_scorecard(current(spark, tables_dir))
 
 
+def desk_agent_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.desk_agent_scorecard(current(spark, tables_dir))
+
+
 def agent_quality_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rankings.agent_quality_ranking(rankings.agent_scorecard(current(spark, tables_dir)))
 
@@ -217,6 +221,10 @@ def category_sla_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return findings.category_sla_rating(current(spark, tables_dir))
 
 
+def customer_sla_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.customer_sla_rating(current(spark, tables_dir))
+
+
 def kpi_delta_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return findings.kpi_delta_verdicts(current(spark, tables_dir))
 

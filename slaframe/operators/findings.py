@@ -36,6 +36,12 @@ def category_sla_rating(current: DataFrame, settings: Settings = DEFAULT_SETTING
     return k.select("period", "main_category", "sla_judged", "sla_rate", band(F.col("sla_rate"), settings).alias("band"))
 
 
+def customer_sla_rating(current: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """SLA band of every customer in every month (rate 0.0, red, when nothing is judged)."""
+    k = kpis_by(current, ["period", "customer"], with_customers=False)
+    return k.select("period", "customer", "sla_judged", "sla_rate", band(F.col("sla_rate"), settings).alias("band"))
+
+
 # Metrics judged month over month, with the direction that counts as good.
 VERDICT_POLARITY = (
     ("total", "down_good_up_warning"),

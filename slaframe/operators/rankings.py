@@ -15,24 +15,6 @@ from slaframe.functions.numbers import rate, round1
 from slaframe.operators.kpis import FAMILIES, dimension_counts, ranked
 from slaframe.session import maybe_broadcast
 
-SCORECARD_COLUMNS = (
-    "period",
-    "agent",
-    "assigned",
-    "closed",
-    "open",
-    "sla_within",
-    "sla_over",
-    "sla_unknown",
-    "h72_within",
-    "h72_over",
-    "h72_unknown",
-    "mean_hours",
-    "sla_rate",
-    "h72_rate",
-)
-
-
 def agent_counts(current: DataFrame, keys: list[str] = ["period", "agent"]) -> DataFrame:
     """Additive per-agent counts: the part of the scorecard that can be summed.
 
@@ -54,14 +36,13 @@ def agent_counts(current: DataFrame, keys: list[str] = ["period", "agent"]) -> D
     )
 
 
-def finish_scorecard(counts: DataFrame) -> DataFrame:
+def finish_scorecard(counts: DataFrame, keys: list[str] = ["period", "agent"]) -> DataFrame:
     """Scorecard columns from additive counts; mean and rates rounded to one decimal."""
     mean = F.when(F.col("hours_n") == 0, F.lit(0.0)).otherwise(
         F.col("hours_seconds") / (F.lit(3600.0) * F.col("hours_n"))
     )
     return counts.select(
-        "period",
-        "agent",
+        *keys,
         "assigned",
         "closed",
         (F.col("assigned") - F.col("closed")).alias("open"),
@@ -82,6 +63,12 @@ def agent_scorecard(current: DataFrame) -> DataFrame:
     return finish_scorecard(agent_counts(current))
 
 
+def desk_agent_scorecard(current: DataFrame) -> DataFrame:
+    """The agent scorecard split by desk, for agents who serve several desks."""
+    keys = ["desk", "period", "agent"]
+    return finish_scorecard(agent_counts(current, keys), keys)
+
+
 def agent_quality_ranking(scorecard: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Top agents by rounded SLA rate among those with enough closed tickets."""
     candidates = scorecard.filter(F.col("closed") >= settings.min_closed_for_quality)

@@ -103,6 +103,10 @@ def test_scorecard_rounding(spark, folder, rows):
         assert got[key]["mean_hours"] == mean, key
         assert got[key]["sla_rate"] == rate, key
         assert got[key]["assigned"] == len(items)
+    per_desk = defaultdict(int)
+    for r in jobs.desk_agent_scorecard(spark, folder).collect():
+        per_desk[(r["period"], r["agent"])] += r["assigned"]
+    assert per_desk == {key: len(items) for key, items in groups.items()}
 
 
 def test_filter_domains(spark, folder, rows):
