@@ -84,6 +84,12 @@ def repeated_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest.repeated_record_audit(t, treat.treated_tickets(t, catalog=catalog), catalog=catalog)
 
 
+def late_upload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load(spark, tables_dir)
+    catalog = materialize(binding.file_catalog(t))
+    return manifest.late_upload_audit(t, treat.treated_tickets(t, catalog=catalog), catalog=catalog)
+
+
 # KPIs and frequencies ---------------------------------------------------------
 
 

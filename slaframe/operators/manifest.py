@@ -119,3 +119,31 @@ def repeated_record_audit(
             F.coalesce("repeated_ticket_ids", zero).alias("repeated_ticket_ids"),
         )
     )
+
+
+def late_upload_audit(
+    tables: ExportTables, treated: DataFrame, settings: Settings = DEFAULT_SETTINGS, catalog: DataFrame | None = None
+) -> DataFrame:
+    """Accepted files uploaded after the month that follows the month they carry.
+
+    A monthly export normally arrives in the next month; ``months_late`` counts
+    the months beyond that (1 = two months after).  ``tickets`` are the file's
+    treated rows and ``counts`` tells whether the file is the one that counts
+    for its desk and month.  Late files change months already reported.
+    """
+    catalog = catalog if catalog is not None else file_catalog(tables, settings)
+    files = catalog.filter(F.col("accepted")).select(
+        "file_id", "desk", "period", "uploaded_at", (~F.col("superseded")).alias("counts"),
+        (F.months_between(F.trunc(F.to_date("uploaded_at"), "month"), F.col("period")).cast("int") - 1).alias(
+            "months_late"
+        ),
+    )
+    tickets = treated.groupBy("file_id").agg(F.count(F.lit(1)).alias("tickets"))
+    return (
+        files.filter(F.col("months_late") > 0)
+        .join(tickets, "file_id", "left")
+        .select(
+            "file_id", "desk", "period", "uploaded_at", "months_late",
+            F.coalesce("tickets", F.lit(0).cast("long")).alias("tickets"), "counts",
+        )
+    )

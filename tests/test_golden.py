@@ -147,3 +147,16 @@ def test_later_file_supersedes(spark):
     assert flags == {MAY_FILE: False, APRIL_FILE: True, 103: False}
     april = kpis.kpi_summary(treat.current_tickets(treated)).filter("period = '2026-04-01'").first()
     assert april["total"] == 1 and april["sla_unknown"] == 1
+
+
+def test_late_upload_audit(spark):
+    import datetime as dt
+
+    from slaframe.operators import manifest
+    from tests.golden import HEADER
+
+    late = (107, "desk01/tickets 2026-03.csv", "csv", "utf-8", ";", HEADER, dt.datetime(2026, 6, 10))
+    rows = [(107, 2, ["41", "Zeta", "Rui", "06/03/2026 08:00", "", "", "Rede", "VPN", "Ana"])]
+    tables = golden_tables(spark, extra_files=[late], extra_rows=rows)
+    audit = manifest.late_upload_audit(tables, treat.treated_tickets(tables)).collect()
+    assert [(r["file_id"], r["months_late"], r["tickets"], r["counts"]) for r in audit] == [(107, 2, 1, True)]
