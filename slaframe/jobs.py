@@ -31,7 +31,7 @@ def current(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_S
     The rows are written once to the shared checkpoint folder; every report
     branch then reads that copy.
     """
-    return materialize(treat.current_tickets(treat.treated_tickets(load(spark, tables_dir), settings)))
+    return materialize(treat.current_treated_tickets(load(spark, tables_dir), settings))
 
 
 # Ingest and treatment -------------------------------------------------------

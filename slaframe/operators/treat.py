@@ -195,10 +195,18 @@ def bound_cells(
 
 
 def records_with_layout(
-    tables: ExportTables, settings: Settings = DEFAULT_SETTINGS, catalog: DataFrame | None = None
+    tables: ExportTables, settings: Settings = DEFAULT_SETTINGS, catalog: DataFrame | None = None,
+    current_only: bool = False,
 ) -> DataFrame:
-    """Bound cells of every record of an accepted file (see :func:`bound_cells`)."""
+    """Bound cells of every record of an accepted file (see :func:`bound_cells`).
+
+    With ``current_only`` the layout holds only the files that count for
+    their desk and month, so records of superseded exports are dropped by
+    the join itself, before any parsing.
+    """
     catalog = catalog if catalog is not None else materialize(file_catalog(tables, settings))
+    if current_only:
+        catalog = catalog.filter(~F.col("superseded"))
     return bound_cells(tables.export_rows, catalog, settings)
 
 
@@ -263,11 +271,12 @@ def derive_ticket_columns(records: DataFrame, rules: list[CustomerRule], setting
 
 
 def treated_with_rules(
-    tables: ExportTables, settings: Settings = DEFAULT_SETTINGS, catalog: DataFrame | None = None
+    tables: ExportTables, settings: Settings = DEFAULT_SETTINGS, catalog: DataFrame | None = None,
+    current_only: bool = False,
 ) -> DataFrame:
     """Treated rows plus ``rule_priority``, one row per record of an accepted file."""
     rules = load_customer_rules(tables.customer_rules, settings)
-    records = records_with_layout(tables, settings, catalog)
+    records = records_with_layout(tables, settings, catalog, current_only)
     derived = derive_ticket_columns(records, rules, settings)
     return derived.dropDuplicates(["file_id", "line_no"])
 
@@ -284,6 +293,13 @@ def current_tickets(treated: DataFrame) -> DataFrame:
     return treated.filter(~F.col("superseded"))
 
 
+def current_treated_tickets(
+    tables: ExportTables, settings: Settings = DEFAULT_SETTINGS, catalog: DataFrame | None = None
+) -> DataFrame:
+    """Treated rows of the exports that count only; superseded records are never parsed."""
+    return treated_with_rules(tables, settings, catalog, current_only=True).select(*TREATED_COLUMNS)
+
+
 def ticket_classification(treated: DataFrame) -> DataFrame:
     return treated.select("file_id", "line_no", "handling_hours", "sla_status", "status_72h", "fcr_status")
 
