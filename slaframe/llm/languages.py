@@ -139,9 +139,12 @@ def train_languages(labelled: DataFrame, order: int = 4, texts_per_language: int
         .withColumn("rank", F.row_number().over(ranks))
         .where(F.col("rank") <= texts_per_language)
         .groupBy("lang")
-        .agg(F.max("place").alias("cut"))
+        .agg(F.max("place"))
+        .collect()
     )
-    chosen = rows.join(cuts, "lang").where(place <= F.col("cut")).select("lang", "text")
+    # One bound per language, so the texts are filtered where they are read and never shuffled.
+    cut = F.create_map(*[F.lit(value) for row in cuts for value in row])[F.col("lang")] if cuts else F.lit(None)
+    chosen = rows.where(place <= cut).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slaframe.llm import languages
+from slaframe.llm import decontaminate, languages, mixture, neighbours, secrets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,3 +23,42 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = languages.train_languages(docs.where(_fold(4) != 2))
     predicted = languages.predict_languages(docs, model)
     return predicted.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the three general kinds, and all spans found."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
+    kinds = [rule.kind for rule in secrets.BASE_RULES]
+    of_kind = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+    general = F.filter("spans", lambda span: span["kind"].isin(kinds))
+    return found.select(
+        "doc_id",
+        *[of_kind(kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(secrets.span_text(general), 256).alias("base_sha256"),
+        secrets.span_text(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth vector, among all others."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", neighbours.quantised(F.col("embedding")).alias("vector"))
+    return neighbours.top_neighbours(vectors, F.col("vec_id") % 50 == 0)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is copied from benchmark items, and from which."""
+    found = decontaminate.find_benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), ["doc_id"])
+    n_hit = decontaminate.hit_words()
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes from every document."""
+    return mixture.mix_sources(_table(spark, tables_dir, "documents"), ["doc_id"]).select("row.doc_id", "size", "source_size", "target", "taken")
