@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slaframe.llm import decontaminate, languages, mixture, neighbours, secrets
+from slaframe.llm import decontaminate, languages, mixture, neighbours, quality, secrets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,10 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from every document."""
     return mixture.mix_sources(_table(spark, tables_dir, "documents"), ["doc_id"]).select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that a document is noise or abuse, and whether it is accepted."""
+    docs = _table(spark, tables_dir, "documents")
+    scorers = quality.train_quality(docs, _table(spark, tables_dir, "labels"))
+    return quality.score_quality(docs, scorers, ["doc_id"]).select("row.doc_id", "noise", "abuse", "accepted")

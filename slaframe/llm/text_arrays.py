@@ -90,8 +90,8 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tables[0], tables[1]
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """Words between ASCII white space, each with a hash of its bytes.
+def split_words(column: pa.Array, lower: bool = False, separators: bytes = SPACES) -> Words:
+    """Words between separator bytes (ASCII white space), each with a hash of its bytes.
 
     A word's hash is a polynomial over its bytes modulo 2**64: one multiplication by the powers of the
     base for the whole slice, one sum per word, and one division by the power at which the word starts.
@@ -100,7 +100,7 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     if lower and len(data):
         data = lower_ascii()[data]
     inside = np.ones(256, bool)
-    inside[list(SPACES)] = False
+    inside[list(separators)] = False
     word = inside[data]
     edges = offsets[:-1][offsets[:-1] < offsets[1:]]  # first bytes of the texts that aren't empty
     begins = word.copy()
