@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slaframe.llm import decontaminate, languages, mixture, neighbours, quality, secrets
+from slaframe.llm import decontaminate, languages, mixture, neighbours, personal_data, quality, secrets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,16 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     scorers = quality.train_quality(docs, _table(spark, tables_dir, "labels"))
     return quality.score_quality(docs, scorers, ["doc_id"]).select("row.doc_id", "noise", "abuse", "accepted")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the proven formats, and all spans found."""
+    docs = _table(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train_trees(docs), ["doc_id"])
+    of_kind = lambda kind: F.size(F.filter("proven", lambda span: span["kind"] == kind)).cast("long")
+    return found.select(
+        "row.doc_id",
+        *[of_kind(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(secrets.span_text(F.col("proven")), 256).alias("base_sha256"),
+        secrets.span_text(F.col("spans")).alias("spans"),
+    )
