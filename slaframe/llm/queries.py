@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slaframe.llm import decontaminate, languages, mixture, neighbours, personal_data, quality, secrets
+from slaframe.llm import decontaminate, language_model, languages, mixture, neighbours, personal_data, quality, repeated_passages, secrets, similar_texts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,20 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secrets.span_text(F.col("proven")), 256).alias("base_sha256"),
         secrets.span_text(F.col("spans")).alias("spans"),
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_texts.link_similar(_table(spark, tables_dir, "documents"))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents have."""
+    kept = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a language model; one fold in seven is held out of training."""
+    scored = language_model.score_texts(_table(spark, tables_dir, "documents"), _fold(7) != 2)
+    return scored.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
