@@ -23,7 +23,7 @@ def _blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
     """Blocks in the order of the ids, with about as many documents each."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     cuts = rows.approxQuantile("doc_id", [i / n_blocks for i in range(1, n_blocks)], 0.1 / n_blocks) if n_blocks > 1 else []
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     placed = Bucketizer(splits=splits, inputCol="place", outputCol="bucket", handleInvalid="keep").transform(rows.withColumn("place", F.col("doc_id").cast("double")))
     return placed.select(F.col("bucket").cast("long").alias("block"), "doc_id", "text")
 
