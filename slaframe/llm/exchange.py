@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 6 << 20  # text in a block, about; one longer document makes a block of its own size
+BLOCK_BYTES = 3 << 20  # text in a block, about; one longer document makes a block of its own size
 
 TOTALS = -1
 
