@@ -128,7 +128,7 @@ def fit_scorer(belief: np.ndarray, shapes: np.ndarray, words: list[np.ndarray],
     return LinearScorer(vocabulary[telling], weights, dense[:-1], float(dense[-1]) if len(belief) else -30.0)
 
 
-def train_quality(docs: DataFrame, reviews: DataFrame, sample: int = 12_000) -> tuple[LinearScorer, LinearScorer]:
+def train_quality(docs: DataFrame, reviews: DataFrame, sample: int = 6_000) -> tuple[LinearScorer, LinearScorer]:
     """Fit the noise and the abuse scorer on about ``sample`` whole documents.
 
     ``reviews`` has ``doc_id``, ``quality`` (0 bad, 1 good) and ``toxic`` (1 toxic); any may be null or

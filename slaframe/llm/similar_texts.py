@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slaframe.llm.components import connected_components
@@ -64,6 +64,11 @@ def common_shingles(docs: DataFrame, size: int, sample: int = 4000) -> tuple[np.
     return hashes[order], counts["count"].to_numpy(np.int64)[order]
 
 
+def _in_common(n: Column | int) -> Column | int:
+    """Rare shingles that two sets that are alike share at least, the smaller one having ``n`` shingles."""
+    return 1 + (F.floor(n / 50) if isinstance(n, Column) else n // 50)
+
+
 def outline(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: ``n`` shingles, a fingerprint of the set, its bitmap, and the rare shingles that pick its tiles."""
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
@@ -78,13 +83,14 @@ def outline(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 bits = np.zeros(SIGNATURE_BITS, bool)
                 bits[own % np.uint64(SIGNATURE_BITS)] = True
                 bitmaps.append(np.packbits(bits).tobytes())
-                # Sets that are alike share "least" shingles or more, so one of the first n - least + 1 of any order.
+                # Sets that are alike share "least" shingles or more. So whatever the order, the first
+                # n - least + k of both have k in common.
                 least = -(-percent * len(own) // 100)
                 order = own
                 if len(common) and len(own):
                     at = np.minimum(np.searchsorted(common, own), len(common) - 1)
                     order = own[np.argsort(np.where(common[at] == own, times[at], 0), kind="stable")]
-                rare.append(order[: len(own) - least + 1] if len(own) else own)
+                rare.append(order[: len(own) - least + _in_common(len(own))] if len(own) else own)
             prints = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
             columns = [part.column("doc_id"), pa.array([len(own) for own in sets], pa.int64()), pa.array(prints[:, 0]), pa.array(prints[:, 1]), pa.array(bitmaps, pa.binary()), _longs(rare)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "print1", "print2", "bitmap", "rare"])
@@ -105,7 +111,7 @@ def _compatible(n: np.ndarray, bits: np.ndarray, a: np.ndarray, b: np.ndarray, p
 
 
 def _tile_pairs(tiles: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Candidate pairs within tiles: all between different groups, or else each row's nearest earlier one.
+    """Candidate pairs, and how many tiles name them: all between different groups, or each row with its nearest one.
 
     Rows of a tile arrive together.  Row i is held against row i + 1, then i + 2 and so on, for all rows of a
     batch at once; only a tile's pairs that pass the bound are ever listed.
@@ -132,48 +138,60 @@ def _tile_pairs(tiles: DataFrame, percent: int, every: bool) -> DataFrame:
             b = b[tile[b] == tile[b - step]]
             if not len(b):
                 break
-            b = b[waiting[b] & (group[b] != group[b - step]) & (side[b] + side[b - step] < 2)]
+            b = b[(waiting[b] | waiting[b - step]) & (group[b] != group[b - step]) & (side[b] + side[b - step] < 2)]
             b = b[_compatible(n, bits, b - step, b, percent)]
             if not every:
-                waiting[b] = False
+                waiting[b] = waiting[b - step] = False
             if len(b):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[b], node[b - step])), pa.array(np.maximum(node[b], node[b - step]))], ["a", "b"])
+                a = b - step
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[a], node[b])), pa.array(np.maximum(node[a], node[b])), pa.array(np.minimum(n[a], n[b]))], ["a", "b", "n"])
 
-    return tiles.mapInArrow(search, "a long, b long")
+    return tiles.mapInArrow(search, "a long, b long, n long").groupBy("a", "b").agg(F.min("n").alias("n"), F.count("*").alias("times"))
 
 
 def _tiles(shared: DataFrame, sets: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Rows of each tile, side by side.  A set is at home in its own band of sizes and a guest in the next one."""
-    rows = shared.join(sets.select("node", "bitmap"), "node")
-    component = F.col("node")
+    """Rows of each tile, side by side.  A set is at home in its own band of sizes and a guest in the next one.
+
+    Tiles of a single group have nothing left to compare and are dropped before the bitmaps are attached.
+    """
+    rows, component = shared, F.col("node")
     if groups is not None:
-        rows = rows.join(groups.select("node", "component"), "node", "left")
-        component = F.coalesce("component", "node")
+        rows, component = rows.join(groups.select("node", "component"), "node", "left"), F.coalesce("component", "node")
     band = F.floor(F.log("n") / np.log(1.12)).cast("int")  # wider than the largest ratio of sizes that can link
-    rows = rows.select("node", "n", "bitmap", component.alias("component"), "shingle", "blocks", F.explode(F.array(F.struct(band.alias("band"), F.lit(0).alias("side")), F.struct((band + 1).alias("band"), F.lit(1).alias("side")))).alias("seat"))
+    seats = [F.struct((band + side).alias("band"), F.lit(side).alias("side")) for side in (0, 1)]
+    rows = rows.select("node", "n", component.alias("component"), "shingle", F.explode(F.array(*seats)).alias("seat"))
+    rows = rows.select("node", "n", "component", F.xxhash64("shingle", "seat.band").alias("tile"), F.col("seat.side").alias("side"))
+    tile = Window.partitionBy("tile")
+    rows = rows.select("*", F.count("*").over(tile).alias("rows"), F.min("component").over(tile).alias("least"), F.max("component").over(tile).alias("most"), F.min("side").over(tile).alias("home"))
+    rows = rows.where("least < most and home = 0")
     # With one block, the only cell is (0, 0). Otherwise a row goes to every cell in the row and column of its block.
-    block = F.pmod(F.xxhash64("node"), "blocks")
-    cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(other, block), F.greatest(other, block)))
-    rows = rows.select("*", F.explode(cells).alias("cell"))
-    tile = F.xxhash64("shingle", "seat.band", "cell")
-    rows = rows.select(tile.alias("tile"), "node", "n", "component", F.col("seat.side").alias("side"), "bitmap")
+    blocks = F.ceil(F.col("rows") / TILE_ROWS).cast("int")
+    block = F.pmod(F.xxhash64("node"), blocks)
+    cells = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(other, block), F.greatest(other, block)))
+    rows = rows.select("tile", "node", "n", "component", "side", F.explode(cells).alias("cell")).join(sets.select("node", "bitmap"), "node")
+    rows = rows.select(F.xxhash64("tile", "cell").alias("tile"), "node", "n", "component", "side", "bitmap")
     return rows.repartition("tile").sortWithinPartitions("tile", F.xxhash64("tile", "node"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose sets overlap enough, counted exactly."""
+def _sets_of(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Shingles of every document in ``pairs``: ``node``, ``shingles``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), _longs(shingle_sets(part.column("text"), size))], ["node", "shingles"])
 
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(needed, "doc_id")
-    found = materialize(texts.mapInArrow(sets, "node long, shingles array<long>"))
-    of = lambda side: found.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}"))
+    return materialize(docs.select("doc_id", "text").join(needed, "doc_id").mapInArrow(sets, "node long, shingles array<long>"))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose sets overlap enough, counted exactly."""
+    pairs = materialize(pairs)
+    sets = _sets_of(pairs, docs, size)
+    of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}"))
     both = pairs.join(of("a"), "a").join(of("b"), "b")
     both = both.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
-    return both.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
+    return materialize(both.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b"))
 
 
 def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -193,18 +211,18 @@ def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
 
     seats = sets.select("node", "n", F.explode("rare").alias("shingle"))
     times = F.count("*").over(Window.partitionBy("shingle"))
-    shared = materialize(seats.withColumn("times", times).where("times > 1").select("shingle", "node", "n", F.ceil(F.col("times") / TILE_ROWS).cast("int").alias("blocks")))
+    shared = materialize(seats.withColumn("times", times).where("times > 1").select("shingle", "node", "n"))
 
-    # A few candidates for each set: the smallest and the largest of those that its tiles name.
-    nearest = _tile_pairs(_tiles(shared, sets, None), percent, every=False)
-    few = nearest.groupBy("b").agg(F.min("a").alias("first"), F.max("a").alias("last"))
-    few = few.select(F.explode(F.array_distinct(F.array("first", "last"))).alias("a"), "b")
-    links = materialize(_verified(materialize(few), docs, size, percent))
+    # One or two candidates for each set are enough to join most groups: the one that most tiles name, and the
+    # smallest. Long texts that meet by chance in a few of their many tiles can wait.
+    named = _tile_pairs(_tiles(shared, sets, None), percent, every=False).where(8 * F.col("times") >= _in_common(F.col("n")))
+    few = named.groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("most"), F.min("a").alias("least"))
+    links = _verified(few.select(F.explode(F.array_distinct(F.array("most", "least"))).alias("a"), "b"), docs, size, percent)
     groups = connected_components(links)
 
-    rest = materialize(_tile_pairs(_tiles(shared, sets, groups), percent, every=True).distinct())
-    more = materialize(_verified(rest, docs, size, percent))
-    groups = connected_components(links.union(more))
+    # Between groups, every pair that shares as many rare shingles as it must.
+    rest = _tile_pairs(_tiles(shared, sets, groups), percent, every=True).where(F.col("times") >= _in_common(F.col("n")))
+    groups = connected_components(links.union(_verified(rest.select("a", "b"), docs, size, percent)))
 
     placed = classes.join(groups, "node", "left").select(*alike, F.coalesce("component", "node").alias("component_id"))
     linked = known.select("doc_id", *alike).join(placed, alike).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
