@@ -25,7 +25,7 @@ def _blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
     cuts = rows.approxQuantile("doc_id", [i / n_blocks for i in range(1, n_blocks)], 0.1 / n_blocks) if n_blocks > 1 else []
     splits = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     placed = Bucketizer(splits=splits, inputCol="place", outputCol="bucket", handleInvalid="keep").transform(rows.withColumn("place", F.col("doc_id").cast("double")))
-    return placed.select(F.col("bucket").cast("long").alias("block"), "doc_id", "text")
+    return placed.select(F.coalesce("bucket", F.lit(len(splits))).cast("long").alias("block"), "doc_id", "text")
 
 
 def _windows(rows: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, object, pa.Array]:
