@@ -57,18 +57,21 @@ def word_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes, words.bounds
 
 
-def estimate_labels(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
+def estimate_labels(votes: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Probability that each document is bad, given votes (documents x labellers) by labellers of unknown accuracy.
 
     Expectation-maximisation over how often each labeller votes "bad" on good and on bad documents.  It
     starts by trusting every "bad" vote, since labellers are written to be precise rather than complete, and
     takes trust from those that others contradict.  Abstentions carry no weight.  Counts are smoothed so
-    that no labeller is ever held to be infallible.
+    that no labeller is ever held to be infallible, nor worthless on little evidence.
     """
     cast, bad = votes != ABSTAINS, votes == BAD
     belief = bad.any(axis=1).astype(float)
     for _ in range(rounds):
-        says_bad = [((w[:, None] * bad).sum(axis=0) + 0.1 * k) / ((w[:, None] * cast).sum(axis=0) + 1) for k, w in ((1, 1 - belief), (9, belief))]
+        right, wrong = ((w[:, None] * bad).sum(axis=0) for w in (belief, 1 - belief))
+        of_bad, of_good = ((w[:, None] * cast).sum(axis=0) for w in (belief, 1 - belief))
+        trust = 1 + 0.3 * cast.sum(axis=0)  # votes that the labellers' design is worth: one false alarm in 500
+        says_bad = (wrong + 0.002 * trust) / (of_good + trust), (right + 0.8) / (of_bad + 1)
         prior = (belief.sum() + 1) / (len(belief) + 10)
         odds = np.full(len(belief), np.log(prior / (1 - prior)))
         odds += (bad * np.log(says_bad[1] / says_bad[0]) + (cast & ~bad) * np.log((1 - says_bad[1]) / (1 - says_bad[0]))).sum(axis=1)
@@ -128,7 +131,7 @@ def fit_scorer(belief: np.ndarray, shapes: np.ndarray, words: list[np.ndarray],
     return LinearScorer(vocabulary[telling], weights, dense[:-1], float(dense[-1]) if len(belief) else -30.0)
 
 
-def train_quality(docs: DataFrame, reviews: DataFrame, sample: int = 6_000) -> tuple[LinearScorer, LinearScorer]:
+def train_quality(docs: DataFrame, reviews: DataFrame, sample: int = 8_000) -> tuple[LinearScorer, LinearScorer]:
     """Fit the noise and the abuse scorer on about ``sample`` whole documents.
 
     ``reviews`` has ``doc_id``, ``quality`` (0 bad, 1 good) and ``toxic`` (1 toxic); any may be null or
