@@ -25,6 +25,7 @@ from slaframe.llm.text_arrays import split_words, text_slices, window_hashes
 from slaframe.session import materialize
 
 SIGNATURE_BITS = 1024
+FILTER_BITS = 1 << 26  # 8 MB, however many documents are candidates
 TILE_ROWS = 4096  # larger tiles are cut into blocks, and every two blocks meet in a tile of their own
 
 
@@ -173,15 +174,29 @@ def _tiles(shared: DataFrame, sets: DataFrame, groups: DataFrame | None) -> Data
     return rows.repartition("tile").sortWithinPartitions("tile", F.xxhash64("tile", "node"))
 
 
+def _likely_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id is in ``ids``, and a few others.
+
+    The ids set bits of a bitmap of fixed size that every task holds, so no text is shuffled.  If very many
+    ids fill the bitmap, more of the others pass.
+    """
+    spot = lambda name: F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(FILTER_BITS))
+    page, position = lambda name: F.floor(spot(name) / 32768), lambda name: spot(name) % 32768
+    pages = materialize(ids.groupBy(page("doc_id").alias("page")).agg(F.bitmap_construct_agg(position("doc_id")).alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", (position("doc_id") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    rows = docs.select("doc_id", "text").join(F.broadcast(pages), page("doc_id") == F.col("page"))
+    return rows.where(F.getbit(byte, (position("doc_id") % 8).cast("int")) == 1).select("doc_id", "text")
+
+
 def _sets_of(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """Shingles of every document in ``pairs``: ``node``, ``shingles``."""
+    """Shingles of every document in ``pairs``, and of a few others: ``node``, ``shingles``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), _longs(shingle_sets(part.column("text"), size))], ["node", "shingles"])
 
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    return materialize(docs.select("doc_id", "text").join(needed, "doc_id").mapInArrow(sets, "node long, shingles array<long>"))
+    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    return materialize(_likely_in(docs, needed).mapInArrow(sets, "node long, shingles array<long>"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
