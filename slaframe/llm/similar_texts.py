@@ -150,7 +150,7 @@ def _tile_pairs(tiles: DataFrame, percent: int, every: bool) -> DataFrame:
     return tiles.mapInArrow(search, "a long, b long, n long").groupBy("a", "b").agg(F.min("n").alias("n"), F.count("*").alias("times"))
 
 
-def _tiles(shared: DataFrame, sets: DataFrame, groups: DataFrame | None) -> DataFrame:
+def _tiles(shared: DataFrame, sets: DataFrame, groups: DataFrame | None, percent: int) -> DataFrame:
     """Rows of each tile, side by side.  A set is at home in its own band of sizes and a guest in the next one.
 
     Tiles of a single group have nothing left to compare and are dropped before the bitmaps are attached.
@@ -160,11 +160,15 @@ def _tiles(shared: DataFrame, sets: DataFrame, groups: DataFrame | None) -> Data
         rows, component = rows.join(groups.select("node", "component"), "node", "left"), F.coalesce("component", "node")
     band = F.floor(F.log("n") / np.log(1.12)).cast("int")  # wider than the largest ratio of sizes that can link
     seats = [F.struct((band + side).alias("band"), F.lit(side).alias("side")) for side in (0, 1)]
-    rows = rows.select("node", "n", component.alias("component"), "shingle", F.explode(F.array(*seats)).alias("seat"))
-    rows = rows.select("node", "n", "component", F.xxhash64("shingle", "seat.band").alias("tile"), F.col("seat.side").alias("side"))
-    tile = Window.partitionBy("tile")
+    # Both seats of a row move as one: all bands of a shingle are in one place already when tiles are counted.
+    rows = rows.select("node", "n", component.alias("component"), "shingle").repartition("shingle")
+    rows = rows.select("*", F.explode(F.array(*seats)).alias("seat")).select("node", "n", "component", "shingle", "seat.*")
+    tile = Window.partitionBy("shingle", "band")
     rows = rows.select("*", F.count("*").over(tile).alias("rows"), F.min("component").over(tile).alias("least"), F.max("component").over(tile).alias("most"), F.min("side").over(tile).alias("home"))
-    rows = rows.where("least < most and home = 0")
+    rows = rows.where("least < most and home = 0").select(F.xxhash64("shingle", "band").alias("tile"), "node", "n", "component", "side", "rows")
+    # Two sets that link meet in several tiles, on the same side in each. A set with fewer seats links with nothing.
+    rows = rows.repartition("node").withColumn("seats", F.count("*").over(Window.partitionBy("node", "side")))
+    rows = rows.where(F.col("seats") >= _in_common(F.ceil(percent * F.col("n") / 100)))
     # With one block, the only cell is (0, 0). Otherwise a row goes to every cell in the row and column of its block.
     blocks = F.ceil(F.col("rows") / TILE_ROWS).cast("int")
     block = F.pmod(F.xxhash64("node"), blocks)
@@ -230,13 +234,13 @@ def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
 
     # One or two candidates for each set are enough to join most groups: the one that most tiles name, and the
     # smallest. Long texts that meet by chance in a few of their many tiles can wait.
-    named = _tile_pairs(_tiles(shared, sets, None), percent, every=False).where(8 * F.col("times") >= _in_common(F.col("n")))
+    named = _tile_pairs(_tiles(shared, sets, None, percent), percent, every=False).where(8 * F.col("times") >= _in_common(F.col("n")))
     few = named.groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("most"), F.min("a").alias("least"))
     links = _verified(few.select(F.explode(F.array_distinct(F.array("most", "least"))).alias("a"), "b"), docs, size, percent)
     groups = connected_components(links)
 
     # Between groups, every pair that shares as many rare shingles as it must.
-    rest = _tile_pairs(_tiles(shared, sets, groups), percent, every=True).where(F.col("times") >= _in_common(F.col("n")))
+    rest = _tile_pairs(_tiles(shared, sets, groups, percent), percent, every=True).where(F.col("times") >= _in_common(F.col("n")))
     groups = connected_components(links.union(_verified(rest.select("a", "b"), docs, size, percent)))
 
     placed = classes.join(groups, "node", "left").select(*alike, F.coalesce("component", "node").alias("component_id"))
