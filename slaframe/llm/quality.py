@@ -157,12 +157,14 @@ def train_quality(docs: DataFrame, reviews: DataFrame, sample: int = 8_000) -> t
             columns = [part.column("quality").cast(pa.int32()), part.column("toxic").cast(pa.int32()), pa.array(list(text_shape(texts)), pa.list_(pa.float64())), pa.array(words, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["quality", "toxic", "shape", "words"])
 
-    rows = chosen.mapInArrow(describe, "quality int, toxic int, shape array<double>, words array<long>").toPandas()
-    shapes = np.array(rows["shape"].tolist(), float).reshape(len(rows), len(SHAPE_LIMITS))
-    words = [np.asarray(own, np.int64).view(np.uint64) for own in rows["words"]]
+    rows = chosen.mapInArrow(describe, "quality int, toxic int, shape array<double>, words array<long>").toArrow()
+    shapes = rows.column("shape").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(SHAPE_LIMITS))
+    lists = rows.column("words").combine_chunks()
+    hashes, bounds = lists.values.to_numpy(zero_copy_only=False).view(np.uint64), lists.offsets.to_numpy(zero_copy_only=False)
+    words = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     insults = word_features(pa.array(INSULTS))[0]
     insulting = np.array([np.isin(own, insults).any() for own in words], bool)
-    quality, toxic = rows["quality"].to_numpy(float), rows["toxic"].to_numpy(float)
+    quality, toxic = (rows.column(name).cast(pa.float64()).to_numpy() for name in ("quality", "toxic"))
     noise = [np.where(share > 1, BAD, GOOD) for share in shapes.T]
     noise.append(np.where(np.isnan(quality), ABSTAINS, np.where(quality == 0, BAD, GOOD)))
     abuse = [np.where(insulting, BAD, GOOD), np.where(np.isnan(toxic), ABSTAINS, np.where(toxic == 1, BAD, GOOD))]
