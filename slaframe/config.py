@@ -77,10 +77,6 @@ class Settings:
     rate_change_points: float = 0.5
     fcr_target_rate: float = 70.0
     null_tokens: tuple[str, ...] = NULL_TOKENS
-    # Largest number of rows a small table may have to be broadcast to every task.
-    broadcast_row_limit: int = 2_000_000
-    # Largest configuration table (aliases, rules, presets) read on the driver.
-    config_row_limit: int = 10_000
 
 
 DEFAULT_SETTINGS = Settings()

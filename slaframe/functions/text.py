@@ -6,6 +6,8 @@ whole-stage code generation; none calls back into Python.
 
 from __future__ import annotations
 
+import string
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -24,10 +26,8 @@ WS_CHARS = "".join(
               0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 )
 
-# Code-point ranges folded to ASCII by the match key: Latin-1 Supplement,
-# Latin Extended-A/B, Latin Extended Additional and the letter-like
-# superscripts and ordinals that appear in headers such as "Nº".
-_FOLD_RANGES = ((0x00A0, 0x024F), (0x1E00, 0x1EFF), (0x2070, 0x209F))
+# Characters a match key keeps.
+_KEY_CHARS = string.ascii_lowercase + string.digits
 
 
 def trim_ws(c: Column) -> Column:
@@ -61,21 +61,24 @@ def clean_name(c: Column, sentinel: str = SENTINEL) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _fold_table() -> tuple[str, str]:
-    """Source and target strings for ``translate``: each character that NFKD
-    decomposes into one base character plus combining marks maps to that base
-    character, lower-cased."""
-    src, dst = [], []
-    for lo, hi in _FOLD_RANGES:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            base = "".join(x for x in unicodedata.normalize("NFKD", ch.lower()) if not unicodedata.combining(x))
-            if len(base) == 1 and base != ch:
-                src.append(ch)
-                dst.append(base)
-    # Combining diacritical marks come last without a counterpart: translate drops them.
-    marks = [chr(cp) for cp in range(0x0300, 0x0370)]
-    return "".join(src + marks), "".join(dst)
+def _fold_tables() -> tuple[str, str, str, str]:
+    """What the match key makes of every character beyond ASCII.
+
+    The first two strings are arguments for ``translate``: characters that fold to one letter or digit, then
+    combining marks, which have no counterpart and are dropped.  Ligatures, fractions and the like fold to
+    several characters: the third string lists them, the fourth maps them ("x:text,...").
+    """
+    single, marks, several = {}, [], {}
+    for ch in map(chr, range(0x80, sys.maxunicode + 1)):
+        if unicodedata.combining(ch):
+            marks.append(ch)
+        elif unicodedata.decomposition(ch):
+            parts = [x for x in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(x)]
+            folded = "".join(x if x in _KEY_CHARS else " " for x in parts)
+            if folded.strip():
+                (single if len(folded) == 1 else several)[ch] = folded
+    pairs = ",".join(f"{ch}:{folded}" for ch, folded in several.items())
+    return "".join([*single, *marks]), "".join(single.values()), "".join(several), pairs
 
 
 def match_key(c: Column) -> Column:
@@ -84,9 +87,12 @@ def match_key(c: Column) -> Column:
     Null gives ''; text is lower-cased, accents are folded away, every run of
     characters outside a-z and 0-9 becomes one space, and the ends are trimmed.
     """
-    src, dst = _fold_table()
-    folded = F.translate(F.lower(F.coalesce(c, F.lit(""))), src, dst)
-    return F.trim(F.regexp_replace(folded, "[^a-z0-9]+", " "))
+    source, target, several, pairs = _fold_tables()
+    text = F.lower(F.coalesce(c, F.lit("")))
+    chars = F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
+    spelt = F.array_join(F.transform(chars, lambda x: F.coalesce(F.element_at(F.str_to_map(F.lit(pairs)), x), x)), "")
+    text = F.when(text.rlike(f"[{several}]"), spelt).otherwise(text)
+    return F.trim(F.regexp_replace(F.translate(text, source, target), "[^a-z0-9]+", " "))
 
 
 def match_key_py(text: str | None) -> str:

@@ -36,10 +36,7 @@ class AliasConfig:
 
 def load_alias_config(header_aliases: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> AliasConfig:
     """Read the alias table (a few dozen rows) and key its aliases."""
-    rows = read_config(
-        header_aliases.dropDuplicates(["role", "priority"]).select("role", "priority", "alias", "required"),
-        settings.config_row_limit,
-    )
+    rows = read_config(header_aliases.dropDuplicates(["role", "priority"]).select("role", "priority", "alias", "required"))
     keys: dict[str, list[str]] = {role: [] for role in ROLES}
     required: set[str] = set()
     for row in sorted(rows, key=lambda r: (r["role"], r["priority"])):

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from slaframe.config import DEFAULT_SETTINGS, Settings
 from slaframe.functions.numbers import pct_change, rate
 from slaframe.operators.kpis import DIMENSIONS, dimension_counts, kpis_by, ranked, status_counts
-from slaframe.session import maybe_broadcast
 
 # KPI counts that are compared (rates are recomputed from them on each side).
 COUNT_MEASURES = (
@@ -89,7 +88,7 @@ def paired(
         F.bool_or(is_cur).alias("in_cur"),
         F.bool_or(~is_cur).alias("in_prev"),
     )
-    grouped = grouped.join(maybe_broadcast(pairs.select("period"), settings.broadcast_row_limit), "period", "left_semi")
+    grouped = grouped.join(pairs.select("period"), "period", "left_semi")
     if require == "both":
         grouped = grouped.filter(F.col("in_cur") & F.col("in_prev"))
     elif require == "current":

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from slaframe.config import DEFAULT_SETTINGS, Settings
 from slaframe.operators.binding import file_catalog
 from slaframe.operators.periods import desk_of, period_tagging
-from slaframe.session import maybe_broadcast
 from slaframe.sources.tables import ExportTables
 
 
 def record_shape(export_rows: DataFrame, catalog: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per file: records, and records with fewer / more cells than header entries.
 
-    Exact copies of a record (same file_id and line_no) count once.  The
+    File and line identify a record, so nothing is folded.  The
     aggregation is partial on the map side, so a file holding a third of all
     records costs no more than any other.
     """
@@ -23,8 +22,7 @@ def record_shape(export_rows: DataFrame, catalog: DataFrame, settings: Settings
     n = F.size("cells")
     return (
         export_rows.select("file_id", "line_no", "cells")
-        .dropDuplicates(["file_id", "line_no"])
-        .join(maybe_broadcast(widths, settings.broadcast_row_limit), "file_id")
+        .join(widths, "file_id")
         .groupBy("file_id")
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -92,10 +90,10 @@ def repeated_record_audit(
     """
     catalog = catalog if catalog is not None else file_catalog(tables, settings)
     accepted = catalog.filter(F.col("accepted")).select("file_id")
-    rows = tables.export_rows.select("file_id", "line_no", "cells").dropDuplicates(["file_id", "line_no"])
+    rows = tables.export_rows.select("file_id", F.sha2(F.to_json("cells"), 256).alias("content"))
     by_content = (
-        rows.join(maybe_broadcast(accepted, settings.broadcast_row_limit), "file_id")
-        .groupBy("file_id", "cells")
+        rows.join(accepted, "file_id")
+        .groupBy("file_id", "content")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("file_id")
         .agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("distinct_records"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from slaframe.config import DEFAULT_SETTINGS, Settings
 from slaframe.functions.numbers import rate, round1
 from slaframe.operators.kpis import FAMILIES, dimension_counts, ranked
-from slaframe.session import maybe_broadcast
 
 def agent_counts(current: DataFrame, keys: list[str] = ["period", "agent"]) -> DataFrame:
     """Additive per-agent counts: the part of the scorecard that can be summed.
@@ -108,7 +107,7 @@ def top_agents_status_mix(current: DataFrame, settings: Settings = DEFAULT_SETTI
         F.sum("tickets").alias("assigned")
     )
     busiest = ranked(per_agent, ["period"], "assigned", "agent", settings.top_n).select("period", "agent")
-    return counts.join(maybe_broadcast(busiest, settings.broadcast_row_limit), ["period", "agent"], "left_semi").select(
+    return counts.join(busiest, ["period", "agent"], "left_semi").select(
         "period", "family", "agent", "status", "tickets"
     )
 

@@ -18,7 +18,7 @@ from slaframe.config import DATE_ROLES, DEFAULT_SETTINGS, Settings
 from slaframe.functions.dates import date_cell_text, hours_between, parse_ticket_timestamp
 from slaframe.functions.text import clean_label, clean_name, match_key, match_key_py, null_tokens, trim_ws
 from slaframe.operators.binding import file_catalog
-from slaframe.session import materialize, maybe_broadcast, read_config
+from slaframe.session import materialize, read_config
 from slaframe.sources.tables import ExportTables
 
 TREATED_COLUMNS = (
@@ -74,7 +74,7 @@ class CustomerRule:
 
 def load_customer_rules(customer_rules: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> list[CustomerRule]:
     """Read the ordered consolidation rules (a handful of rows) and key their texts."""
-    rows = read_config(customer_rules, settings.config_row_limit)
+    rows = read_config(customer_rules)
     rules = [
         CustomerRule(
             priority=r["priority"],
@@ -168,13 +168,12 @@ def bound_cells(
     Records are joined to their file's layout (broadcast when the catalog is
     small) and reduced to the bound cells, missing tokens already null.  With
     ``spread`` the rows are hash-partitioned on (file_id, line_no) into
-    ``spark.sql.shuffle.partitions`` parts: parsing then runs on every core
-    even when a source file arrives as one split, and folding record copies
-    reuses this partitioning instead of shuffling again.  Only the narrow
-    bound cells move, never free-text columns.
+    the session's shuffle partitions, so parsing runs on every core even when
+    a source file arrives as one split.  Only the narrow bound cells move,
+    never free-text columns.  Without it, treatment needs no shuffle.
     """
     layout = catalog.filter(F.col("accepted")).select(*_CATALOG_FIELDS, *extra)
-    joined = records.join(maybe_broadcast(layout, settings.broadcast_row_limit), "file_id")
+    joined = records.join(layout, "file_id")
     narrow = joined.select(
         "file_id",
         "line_no",
@@ -188,10 +187,7 @@ def bound_cells(
         F.col("type_pos").isNotNull().alias("has_type_item"),
         *[cell(pos).alias(f"raw_{name}") for name, pos in RAW_CELLS.items()],
     )
-    if not spread:
-        return narrow
-    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return narrow.repartition(parts, "file_id", "line_no")
+    return narrow.repartition("file_id", "line_no") if spread else narrow
 
 
 def records_with_layout(
@@ -278,7 +274,7 @@ def treated_with_rules(
     rules = load_customer_rules(tables.customer_rules, settings)
     records = records_with_layout(tables, settings, catalog, current_only)
     derived = derive_ticket_columns(records, rules, settings)
-    return derived.dropDuplicates(["file_id", "line_no"])
+    return derived
 
 
 def treated_tickets(
@@ -315,7 +311,7 @@ def date_parse_audit(tables: ExportTables, settings: Settings = DEFAULT_SETTINGS
     counts are left-joined onto the per-file role list.
     """
     catalog = materialize(file_catalog(tables, settings))
-    records = records_with_layout(tables, settings, catalog).dropDuplicates(["file_id", "line_no"])
+    records = records_with_layout(tables, settings, catalog)
     aggs = []
     for role in DATE_ROLES:
         text = date_cell_text(raw(role))

@@ -3,8 +3,10 @@
 Layout of a store folder:
 
     <store>/treated/period=YYYY-MM-01/...   treated rows, partitioned by month
-    <store>/files/                          register: one row per ingested file
-    <store>/manifest/                       header bindings and acceptance per file
+    <store>/files/<folder>/                 registers: one row per ingested file
+    <store>/registers/                      which register is the latest complete one
+    <store>/manifest/                       acceptance per file
+    <store>/bindings/                       the header bound to each role, per file
     <store>/quarantine/                     rejected files with their reason
     <store>/progress/batch=N/               finished batches of a restartable run
 
@@ -19,48 +21,68 @@ register, and the months overwritten.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from slaframe.config import DEFAULT_SETTINGS, Settings
-from slaframe.operators.binding import file_catalog
+from slaframe.operators.binding import file_catalog, schema_mapping
 from slaframe.operators.manifest import ingest_manifest
 from slaframe.operators.treat import TREATED_COLUMNS, treated_tickets
-from slaframe.session import materialize, maybe_broadcast
+from slaframe.session import materialize, read_stored
 from slaframe.sources.tables import ExportTables
 
 REGISTER_COLUMNS = ("file_id", "desk", "period", "uploaded_at", "accepted", "reason")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def read_register(spark: SparkSession, store: str) -> DataFrame | None:
+    """The latest complete file register; None where nothing was stored yet.
+
+    A register counts once it is listed in ``<store>/registers``, so a stop while one is written leaves the
+    one before in force.  Stored tickets without any register mean a damaged store, which is an error: the
+    next merge would drop them.
+    """
+    listed = read_stored(spark, f"{store}/registers")
+    if listed is not None:
+        return spark.read.parquet(f"{store}/files/{listed.agg(F.max_by('folder', 'number')).first()[0]}")
+    if read_stored(spark, f"{store}/treated") is not None:
+        raise ValueError(f"{store} holds tickets but no file register")
+    return None
+
+
+def write_register(register: DataFrame, store: str) -> None:
+    """Store ``register`` in a folder of its own, then list it."""
+    spark = register.sparkSession
+    listed = read_stored(spark, f"{store}/registers")
+    number = 1 if listed is None else listed.agg(F.max("number")).first()[0] + 1
+    folder = uuid.uuid4().hex
+    register.select(*REGISTER_COLUMNS).write.parquet(f"{store}/files/{folder}")
+    entry = spark.createDataFrame([(number, folder)], "number long, folder string").coalesce(1)
+    entry.write.mode("append").parquet(f"{store}/registers")
 
 
 def read_treated(spark: SparkSession, store: str) -> DataFrame | None:
-    """The stored treated table, with columns in their usual order."""
-    df = _read(spark, f"{store}/treated")
+    """The stored treated table, with columns in their usual order.
+
+    Only rows in the month that the register gives their file count.  Rows of a merge that was stopped, or of
+    a month that lost its last file, stay unseen until the month is written again.
+    """
+    register, df = read_register(spark, store), read_stored(spark, f"{store}/treated")
     if df is None:
         return None
-    return df.withColumn("period", F.col("period").cast("date")).select(*TREATED_COLUMNS)
+    live = register.filter("accepted").select("file_id", "period")
+    return df.withColumn("period", F.col("period").cast("date")).join(live, ["file_id", "period"], "left_semi").select(*TREATED_COLUMNS)
 
 
 def _write_months(df: DataFrame, store: str) -> None:
     """Replace the stored months present in ``df``.
 
-    Range partitioning on (period, file_id, line_no) gives each write task a
-    contiguous slice, so a month is split over as many tasks as its size
-    needs (a month holding a third of the rows is not one task) and each
-    task writes files for only one or two months.
+    Rows are gathered by month, and a large month is spread over as many tasks as its size needs.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.select(*TREATED_COLUMNS)
-        .repartitionByRange(parts, "period", "file_id", "line_no")
+        .hint("rebalance", "period")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
@@ -68,10 +90,6 @@ def _write_months(df: DataFrame, store: str) -> None:
     )
 
 
-def _register(catalog: DataFrame) -> DataFrame:
-    return catalog.select(*REGISTER_COLUMNS)
-
-
 def with_superseded(register: DataFrame) -> DataFrame:
     """Register plus ``superseded``: a later accepted file claims the same desk and month."""
     latest = Window.partitionBy("accepted", "desk", "period").orderBy(F.desc("uploaded_at"), F.desc("file_id"))
@@ -107,8 +125,15 @@ def ingest_treat_exports(
     manifest.filter(~F.col("accepted")).select("file_id", "file_name", "reason", "missing_roles").write.mode(
         "overwrite"
     ).parquet(f"{store}/quarantine")
+    schema_mapping(tables, settings).write.mode("overwrite").parquet(f"{store}/bindings")
+    register = catalog.select(*REGISTER_COLUMNS)
+    before = read_register(spark, store)
+    if before is None:
+        write_register(register.limit(0), store)
+    else:
+        register = register.unionByName(before.join(catalog, "file_id", "left_anti").select(*REGISTER_COLUMNS))
     _write_months(treated_tickets(tables, settings, catalog), store)
-    _register(catalog).write.mode("overwrite").parquet(f"{store}/files")
+    write_register(register, store)
     return rows_written(spark, store, catalog.select("file_id", "accepted", "reason", "period"))
 
 
@@ -121,31 +146,26 @@ def upsert_files(tables: ExportTables, file_ids: DataFrame, store: str, settings
     """
     spark = tables.export_rows.sparkSession
     ids = materialize(file_ids.select("file_id").distinct())
-    subset = tables.replace(
-        export_files=tables.export_files.join(maybe_broadcast(ids, settings.broadcast_row_limit), "file_id", "left_semi")
-    )
+    subset = tables.replace(export_files=tables.export_files.join(ids, "file_id", "left_semi"))
     catalog = materialize(file_catalog(subset, settings))
-    old_register = _read(spark, f"{store}/files")
-    register = _register(catalog)
-    if old_register is not None:
-        register = old_register.select(*REGISTER_COLUMNS).join(ids, "file_id", "left_anti").unionByName(register)
+    before = read_register(spark, store)
+    if before is None:
+        before = catalog.select(*REGISTER_COLUMNS).limit(0)
+        write_register(before, store)
+    register = before.join(ids, "file_id", "left_anti").select(*REGISTER_COLUMNS).unionByName(catalog.select(*REGISTER_COLUMNS))
     register = materialize(with_superseded(register))
 
-    new_rows = treated_tickets(subset, settings, catalog).drop("superseded")
-    touched = [r["period"] for r in catalog.filter(F.col("accepted")).select("period").distinct().collect()]
-    old = read_treated(spark, store)
-    rows = new_rows
-    if old is not None:
-        kept = (
-            old.filter(F.col("period").isin(touched))
-            .join(maybe_broadcast(ids, settings.broadcast_row_limit), "file_id", "left_anti")
-            .drop("superseded")
-        )
-        rows = kept.unionByName(new_rows)
-    flags = register.filter(F.col("accepted")).select("file_id", "superseded")
-    merged = materialize(rows.join(maybe_broadcast(flags, settings.broadcast_row_limit), "file_id"))
+    # Months that the files carry now, and those they were stored under.
+    claimed = before.join(ids, "file_id", "left_semi").select("period", "accepted").union(catalog.select("period", "accepted"))
+    touched = [r["period"] for r in claimed.filter("accepted").select("period").distinct().collect()]
+    rows = treated_tickets(subset, settings, catalog).drop("superseded")
+    stored = read_treated(spark, store)
+    if stored is not None:
+        kept = stored.filter(F.col("period").isin(touched)).join(ids, "file_id", "left_anti")
+        rows = kept.drop("superseded").unionByName(rows)
+    merged = materialize(rows.join(register.filter("accepted").select("file_id", "superseded"), "file_id"))
     _write_months(merged, store)
-    register.select(*REGISTER_COLUMNS).write.mode("overwrite").parquet(f"{store}/files")
+    write_register(register, store)
 
 
 def treated_month_upsert(
@@ -187,11 +207,11 @@ def ingest_restart_resume(
     """
     spark = tables.export_rows.sparkSession
     plan_path = f"{store}/batch_plan"
-    plan = _read(spark, plan_path)
+    plan = read_stored(spark, plan_path)
     if plan is None:
         batch_plan(tables.export_files, batch_size).write.mode("overwrite").parquet(plan_path)
         plan = spark.read.parquet(plan_path)
-    done = _read(spark, f"{store}/progress")
+    done = read_stored(spark, f"{store}/progress")
     finished = set() if done is None else {r["batch"] for r in done.select("batch").distinct().collect()}
     batches = sorted(r["batch"] for r in plan.select("batch").distinct().collect())
     ran = 0
@@ -204,6 +224,6 @@ def ingest_restart_resume(
         marker = spark.createDataFrame([(dt.datetime.now(),)], "finished_at timestamp")
         marker.write.mode("overwrite").parquet(f"{store}/progress/batch={batch}")
         ran += 1
-    register = spark.read.parquet(f"{store}/files")
+    register = read_register(spark, store)
     files = plan.join(register.select("file_id", "accepted"), "file_id", "left")
     return rows_written(spark, store, files).select("file_id", "batch", "accepted", "rows_written")

@@ -1,4 +1,4 @@
-"""Session-level helpers: bounded broadcasts, driver-side config reads, shared folders."""
+"""Session-level helpers: configuration and stored tables, shared folders."""
 
 from __future__ import annotations
 
@@ -6,32 +6,26 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
-def maybe_broadcast(df: DataFrame, row_limit: int) -> DataFrame:
-    """Broadcast ``df`` only when it is proven small.
+def read_config(df: DataFrame) -> list:
+    """Collect a configuration table to the driver.
 
-    The row count of the (small, per-file or per-configuration) table is
-    measured first; within ``row_limit`` it is marked for broadcast, so the
-    large side of the join is never shuffled.  Beyond it the plain DataFrame
-    is returned and Spark falls back to a shuffled join, which AQE can split
-    further if one key is hot.
+    Header aliases, customer rules and saved filters are written by people and
+    shape the plan (they become column expressions); they don't grow with the data.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= row_limit else df
+    return df.collect()
 
 
-def read_config(df: DataFrame, row_limit: int) -> list:
-    """Collect a configuration table to the driver after checking its size.
-
-    Header aliases and customer rules are a few dozen rows that shape the
-    plan (they become column expressions); they never grow with the data.
-    """
-    rows = df.limit(row_limit + 1).collect()
-    if len(rows) > row_limit:
-        raise ValueError(f"configuration table has more than {row_limit} rows")
-    return rows
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was stored yet; other read errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slaframe.config import DEFAULT_SETTINGS, WORKBOOK_FORMATS, Settings
-from slaframe.session import maybe_broadcast
 from slaframe.sources.tables import ExportTables
 
 
@@ -28,8 +27,8 @@ def named_fields(
     headers = tables.export_files.filter(
         F.lower("file_format").isin(*formats) & F.col("header").isNotNull()
     ).select("file_id", "header")
-    records = tables.export_rows.select("file_id", "line_no", "cells").dropDuplicates(["file_id", "line_no"])
-    joined = records.join(maybe_broadcast(headers, settings.broadcast_row_limit), "file_id")
+    records = tables.export_rows.select("file_id", "line_no", "cells")
+    joined = records.join(headers, "file_id")
     exploded = joined.select("file_id", "line_no", "cells", F.posexplode("header").alias("pos", "header"))
     value = F.try_element_at(F.col("cells"), (F.col("pos") + 1).cast("int"))
     return exploded.select(

@@ -36,18 +36,26 @@ def test_period_rules(spark):
     assert got == FILE_NAMES
 
 
-TEXT = st.text(alphabet=st.characters(min_codepoint=0x20, max_codepoint=0x24F), max_size=30)
+TEXT = st.text(alphabet=st.characters(min_codepoint=0x20, exclude_categories=["Cs", "Cn"]), min_size=1, max_size=30)
 
 
-@hsettings(max_examples=1, deadline=None)
-@given(st.lists(TEXT, min_size=50, max_size=50))
+@hsettings(max_examples=10, deadline=None)
+@given(st.lists(TEXT, min_size=20, max_size=50))
 def test_match_key_agrees_with_python(spark, texts):
-    rows = [(t,) for t in texts] + [("Razão  Social",), ("Nº do Chamado",), (None,), ("ÓRBITA-Ltda.",)]
+    rows = [(t,) for t in texts]
     df = spark.createDataFrame(rows, "t string")
     got = [r["k"] for r in df.select(match_key(F.col("t")).alias("k")).collect()]
     assert got == [match_key_py(t) for (t,) in rows]
 
 
+def test_match_key_folds_letters_of_any_kind(spark):
+    keys = {"Razão  Social": "razao social", "Nº do Chamado": "no do chamado", None: "", "ÓRBITA-Ltda.": "orbita ltda",
+            "\ufb01nal": "final", "\u0132ssel": "ijssel", "\u00bc": "1 4", "a\u20d7b": "ab"}
+    df = spark.createDataFrame([(t,) for t in keys], "t string")
+    assert [r[0] for r in df.select(match_key(F.col("t"))).collect()] == list(keys.values())
+    assert [match_key_py(t) for t in keys] == list(keys.values())
+
+
 def test_trim_keeps_inner_text(spark):
     df = spark.createDataFrame([("  Beta  Sul\t",), ("   ",)], "t string")
     assert [r[0] for r in df.select(trim_ws(F.col("t"))).collect()] == ["Beta  Sul", ""]

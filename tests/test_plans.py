@@ -47,6 +47,8 @@ def test_ingest_is_idempotent_and_reports_every_file(spark, tables, tmp_path):
     assert _rows(ingest.read_treated(spark, store)) == _rows(expected)
     quarantine = {r["file_id"] for r in spark.read.parquet(f"{store}/quarantine").collect()}
     assert quarantine == {104, 105}
+    bound = {(r["role"], r["header"]) for r in spark.read.parquet(f"{store}/bindings").filter("file_id = 101").collect()}
+    assert {("company", "Empresa"), ("due_at", "Vencimento")} <= bound
 
 
 def test_upsert_equals_full_load(spark, tables, tmp_path):
@@ -71,6 +73,33 @@ def test_restart_finishes_without_duplicates(spark, tables, tmp_path):
     assert result[MAY_FILE]["rows_written"] == 9
 
 
+def test_moved_file_leaves_its_old_month(spark, tmp_path):
+    tables, store = golden_tables(spark), str(tmp_path / "moved")
+    ingest.upsert_files(tables, tables.export_files, store)
+    # April's only file is set to March by hand.
+    override = spark.createDataFrame([(APRIL_FILE, 2026, 3, dt.datetime(2026, 6, 9))], tables.period_overrides.schema)
+    moved = tables.replace(period_overrides=override)
+    ingest.upsert_files(moved, tables.export_files.filter(F.col("file_id") == APRIL_FILE), store)
+    assert _rows(ingest.read_treated(spark, store)) == _rows(treat.treated_tickets(moved))
+
+
+def test_stop_while_the_register_is_written(spark, tables, tmp_path, monkeypatch):
+    store = str(tmp_path / "stopped")
+    first, rest = (tables.export_files.filter(c) for c in ("file_id <= 102", "file_id > 102"))
+    ingest.upsert_files(tables, first, store)
+
+    def stop(register, store):
+        register.select("file_id").write.parquet(f"{store}/files/unfinished")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(ingest, "write_register", stop)
+        ingest.upsert_files(tables, rest, store)
+    assert {r["file_id"] for r in ingest.read_treated(spark, store).collect()} == {APRIL_FILE, MAY_FILE}
+    ingest.upsert_files(tables, rest, store)
+    assert _rows(ingest.read_treated(spark, store)) == _rows(treat.treated_tickets(tables))
+
+
 def test_report_bundles(spark, tables, tmp_path):
     current = treat.current_tickets(treat.treated_tickets(tables))
     single = {r["table_name"]: r["row_count"] for r in reports.single_month_report(current, str(tmp_path / "one")).collect()}
