@@ -88,4 +88,6 @@ def mix_sources(docs: DataFrame, keep: list[str], weights: tuple[float, ...] = (
     sized = docs.select(F.struct(*keep).alias("row"), origin.alias("origin"), key.alias("key"), size.alias("size"))
     part = F.when(F.col("key") < F.col("cut"), F.col("size")).when(F.col("key") == F.col("cut"), F.expr("size * cut_taken div cut_size")).otherwise(0)
     taken = F.col("whole") * F.col("size") + part
-    return sized.join(budgets.join(cuts, "origin", "left"), "origin").select("row", "size", "source_size", "target", taken.alias("taken"))
+    # A row for each source, written so that Spark knows its size; where it is small, no document moves for the join.
+    plans = materialize(budgets.join(cuts, "origin", "left"))
+    return sized.join(plans, "origin").select("row", "size", "source_size", "target", taken.alias("taken"))
