@@ -25,13 +25,17 @@ def load(spark: SparkSession, tables_dir: str) -> ExportTables:
     return ExportTables.load(spark, tables_dir)
 
 
-def current(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def current_rows(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Current treated rows: the export that counts for each desk and month.
 
-    The rows are written once to the shared checkpoint folder; every report
-    branch then reads that copy.
+    For reports that read the rows once: Spark computes only the columns they use.
     """
-    return materialize(treat.current_treated_tickets(load(spark, tables_dir), settings))
+    return treat.current_treated_tickets(load(spark, tables_dir), settings)
+
+
+def current(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Current treated rows, written once to the shared checkpoint folder, for reports with several branches."""
+    return materialize(current_rows(spark, tables_dir, settings))
 
 
 # Ingest and treatment -------------------------------------------------------
@@ -51,7 +55,7 @@ def period_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def period_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return periods.period_labels(current(spark, tables_dir))
+    return periods.period_labels(current_rows(spark, tables_dir))
 
 
 def date_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,19 +98,19 @@ def late_upload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.kpi_summary(current(spark, tables_dir))
+    return kpis.kpi_summary(current_rows(spark, tables_dir))
 
 
 def monthly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.monthly_history(current(spark, tables_dir))
+    return kpis.monthly_history(current_rows(spark, tables_dir))
 
 
 def customer_monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.customer_monthly_kpis(current(spark, tables_dir))
+    return kpis.customer_monthly_kpis(current_rows(spark, tables_dir))
 
 
 def category_monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.category_monthly_kpis(current(spark, tables_dir))
+    return kpis.category_monthly_kpis(current_rows(spark, tables_dir))
 
 
 def volume_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,15 +122,15 @@ def root_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dimension_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.dimension_frequency(current(spark, tables_dir))
+    return kpis.dimension_frequency(current_rows(spark, tables_dir))
 
 
 def status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.status_distribution(current(spark, tables_dir))
+    return kpis.status_distribution(current_rows(spark, tables_dir))
 
 
 def status_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.status_share(current(spark, tables_dir))
+    return kpis.status_share(current_rows(spark, tables_dir))
 
 
 def kpi_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +138,7 @@ def kpi_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.approx_distinct_customers_by_month(current(spark, tables_dir))
+    return kpis.approx_distinct_customers_by_month(current_rows(spark, tables_dir))
 
 
 def approx_top_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,23 +149,23 @@ def approx_top_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agent_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rankings.agent_scorecard(current(spark, tables_dir))
+    return rankings.agent_scorecard(current_rows(spark, tables_dir))
 
 
 def desk_agent_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rankings.desk_agent_scorecard(current(spark, tables_dir))
+    return rankings.desk_agent_scorecard(current_rows(spark, tables_dir))
 
 
 def agent_quality_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rankings.agent_quality_ranking(rankings.agent_scorecard(current(spark, tables_dir)))
+    return rankings.agent_quality_ranking(rankings.agent_scorecard(current_rows(spark, tables_dir)))
 
 
 def agent_workload_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rankings.agent_workload_ranking(rankings.agent_scorecard(current(spark, tables_dir)))
+    return rankings.agent_workload_ranking(rankings.agent_scorecard(current_rows(spark, tables_dir)))
 
 
 def agent_handling_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rankings.agent_handling_time(rankings.agent_scorecard(current(spark, tables_dir)))
+    return rankings.agent_handling_time(rankings.agent_scorecard(current_rows(spark, tables_dir)))
 
 
 def top_agents_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,15 +173,15 @@ def top_agents_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rankings.top_by_volume(current(spark, tables_dir))
+    return rankings.top_by_volume(current_rows(spark, tables_dir))
 
 
 def top_breach_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rankings.top_breach_causes(current(spark, tables_dir))
+    return rankings.top_breach_causes(current_rows(spark, tables_dir))
 
 
 def top_delay_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rankings.top_delay_causes(current(spark, tables_dir))
+    return rankings.top_delay_causes(current_rows(spark, tables_dir))
 
 
 # Comparisons ------------------------------------------------------------------------
@@ -220,15 +224,15 @@ def top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sla_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return findings.sla_rating(current(spark, tables_dir))
+    return findings.sla_rating(current_rows(spark, tables_dir))
 
 
 def category_sla_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return findings.category_sla_rating(current(spark, tables_dir))
+    return findings.category_sla_rating(current_rows(spark, tables_dir))
 
 
 def customer_sla_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return findings.customer_sla_rating(current(spark, tables_dir))
+    return findings.customer_sla_rating(current_rows(spark, tables_dir))
 
 
 def kpi_delta_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,11 +269,11 @@ def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.completeness_audit(current(spark, tables_dir))
+    return quality.completeness_audit(current_rows(spark, tables_dir))
 
 
 def totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.totals_reconciliation(current(spark, tables_dir))
+    return quality.totals_reconciliation(current_rows(spark, tables_dir))
 
 
 def audit_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,6 +303,14 @@ def preset_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filters.preset_kpis(*_presets(spark, tables_dir))
 
 
+def preset_agent_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.preset_agent_scorecard(*_presets(spark, tables_dir))
+
+
+def preset_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.preset_comparison(*_presets(spark, tables_dir))
+
+
 def filter_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filters.filter_coverage(*_presets(spark, tables_dir))
 
@@ -308,7 +320,7 @@ def filter_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def opened_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filters.opened_date_bounds(current(spark, tables_dir))
+    return filters.opened_date_bounds(current_rows(spark, tables_dir))
 
 
 # Stored tables and report bundles ------------------------------------------------------------

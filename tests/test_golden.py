@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from slaframe.operators import compare, findings, kpis, quality, rankings, treat
+from slaframe.operators import compare, filters, findings, kpis, quality, rankings, treat
 from tests.golden import APRIL_FILE, MAY_FILE, golden_tables
 
 S = "Não informado"
@@ -81,6 +81,63 @@ def test_scorecard(current):
     assert [(r["rank"], r["agent"]) for r in quality_rank.collect()] == [(1, "Ana")]
 
 
+def test_busiest_agents(current):
+    times = rankings.agent_handling_time(rankings.agent_scorecard(current)).collect()
+    assert {(r["period"].month, r["rank"], r["agent"], r["mean_hours"]) for r in times} == {
+        (4, 1, "Bia", 96.0), (4, 2, "Ana", 0.5), (5, 1, "Ana", 29.3), (5, 2, "Bia", -2.0)}
+    mix = rankings.top_agents_status_mix(current).filter("period = '2026-05-01' and family = 'sla'")
+    assert {(r["agent"], r["status"], r["tickets"]) for r in mix.collect()} == {
+        ("Ana", "within", 2), ("Ana", "over", 2), ("Ana", "unknown", 1), ("Bia", "within", 2), ("Bia", "open", 1), (S, "open", 1)}
+
+
+@pytest.fixture(scope="module")
+def presets():
+    """One customer against all of the month before; and an agent nobody has, in both months."""
+    anything = {name: [] for name, _ in filters.PRESET_LISTS}
+    return [
+        filters.Preset(1, anything | {"customers": ["Alfa"]}, None, None, False),
+        filters.Preset(2, anything | {"agents": ["Eva"]}, None, None, True),
+    ]
+
+
+def test_scorecard_under_saved_filters(current, presets):
+    rows = filters.preset_agent_scorecard(current, presets).collect()
+    got = {(r["preset_id"], r["period"].month, r["agent"]): (r["assigned"], r["open"], r["mean_hours"], r["sla_rate"]) for r in rows}
+    assert got == {
+        (1, 5, "Ana"): (2, 0, 1.0, 50.0),
+        (1, 5, "Bia"): (2, 1, -2.0, 100.0),
+        (1, 4, "Ana"): (1, 0, 0.5, 100.0),
+        (1, 4, S): (1, 1, 0.0, 0.0),
+    }
+
+
+def test_comparison_under_saved_filters(current, presets):
+    rows = filters.preset_comparison(current, presets).collect()
+    got = {(r["preset_id"], r["metric"]): (r["previous"], r["current"], r["difference"], r["pct_change"]) for r in rows}
+    assert len(rows) == len(got) == 2 * len(compare.COMPARED_METRICS)
+    assert got[1, "total"] == (4, 4, 0, 0)
+    assert got[1, "customers"] == (2, 1, -1, -50)
+    assert got[1, "h72_within"] == (1, 3, 2, 200)
+    assert got[1, "fcr_rate"] == (50, pytest.approx(200 / 3), pytest.approx(50 / 3), None)
+    assert {values for (preset, metric), values in got.items() if preset == 2} == {(0, 0, 0, 0), (0, 0, 0, None)}
+
+
+def test_comparisons_by_desk_and_status(current):
+    desks = compare.desk_kpi_comparison(current).filter("metric = 'total'").collect()
+    assert [(r["desk"], r["previous"], r["current"], r["pct_change"]) for r in desks] == [("desk01", 4, 9, 125)]
+    statuses = compare.status_by_period(current).filter("family = 'sla'").collect()
+    assert {(r["role"], r["status"], r["tickets"]) for r in statuses} == {
+        ("previous", "within", 2), ("previous", "over", 1), ("previous", "open", 1),
+        ("current", "within", 4), ("current", "over", 2), ("current", "unknown", 1), ("current", "open", 2)}
+
+
+def test_verdicts(current):
+    verdicts = {r["metric"]: r["verdict"] for r in findings.kpi_delta_verdicts(current).collect()}
+    assert verdicts == {
+        "total": "warning", "customers": "warning", "sla_within": "good", "sla_over": "bad", "sla_rate": "neutral",
+        "h72_within": "good", "h72_over": "neutral", "open": "bad", "fcr_within": "good", "fcr_rate": "neutral"}
+
+
 def test_frequency_comparison(current):
     freq = compare.frequency_comparison(current).filter(F.col("dimension") == "main_category")
     got = {r["value"]: (r["previous"], r["current"], r["difference"], r["pct_change"]) for r in freq.collect()}
