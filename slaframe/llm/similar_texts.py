@@ -158,7 +158,7 @@ def _tiles(shared: DataFrame, sets: DataFrame, groups: DataFrame | None, percent
     rows, component = shared, F.col("node")
     if groups is not None:
         rows, component = rows.join(groups.select("node", "component"), "node", "left"), F.coalesce("component", "node")
-    band = F.floor(F.log("n") / np.log(1.12)).cast("int")  # wider than the largest ratio of sizes that can link
+    band = F.floor(F.log("n") / np.log(100.8 / percent)).cast("int")  # wider than the largest ratio of sizes that can link
     seats = [F.struct((band + side).alias("band"), F.lit(side).alias("side")) for side in (0, 1)]
     # Both seats of a row move as one: all bands of a shingle are in one place already when tiles are counted.
     rows = rows.select("node", "n", component.alias("component"), "shingle").repartition("shingle")
