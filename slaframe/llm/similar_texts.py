@@ -131,6 +131,8 @@ def _tile_pairs(tiles: DataFrame, percent: int, every: bool) -> DataFrame:
             yield from pairs(left)
 
     def pairs(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if not rows.num_rows:  # all rows so far are of one tile, which may go on
+            return
         tile, node, n, group, side = (rows.column(name).to_numpy(zero_copy_only=False) for name in ("tile", "node", "n", "component", "side"))
         bits = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64).reshape(len(tile), -1)
         waiting = np.ones(len(tile), bool)
