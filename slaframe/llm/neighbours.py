@@ -54,8 +54,13 @@ class CandidateBlock:
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
-    """Each component times ``scale``, rounded down to a whole number."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
+    """Each component times ``scale``, rounded down to a whole number; null where that isn't finite."""
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled).cast("double"))  # NaN is above infinity
+
+    return F.transform(vector, whole)
 
 
 def top_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, block: int = 4096) -> DataFrame:
