@@ -74,15 +74,14 @@ def mixture_weights(bins: pd.DataFrame, uniform: float, rounds: int = 60) -> np.
     return weights
 
 
-def score_texts(docs: DataFrame, training: Column, weight_blocks: int = 4) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Learn a model from the rows where ``training`` holds and score every whole text with it.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that training has), ``train_tokens``, ``base_score``
     (log10 probability under add-one unigrams) and ``score`` (log10 probability under the mixture).  Tokens
     are lower-cased words between ASCII white space and one end for each text, so a null or empty text is an
-    end alone.  Counts cover all training rows; the few mixture weights are learnt on the training tokens of
-    ``weight_blocks`` blocks of documents.  Repeated rows count and are scored each on their own.  Without
-    training rows every token is unknown.
+    end alone.  Counts and mixture weights are learnt on all training rows.  Repeated rows count and are scored
+    each on their own.  Without training rows every token is unknown.
     """
     n_blocks = count_blocks(docs)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
@@ -111,14 +110,15 @@ def score_texts(docs: DataFrame, training: Column, weight_blocks: int = 4) -> Da
         word, pair, before = (times[at[tokens.learnt]] - 1 for at in (tokens.word, tokens.pair, tokens.before))
         bucket, pair, word = _shares(word, pair, before, n_training - 1)
         steps = [np.where(share > 0, np.rint(16 * np.log2(np.maximum(share, 1e-300))), 1).astype(np.int64) for share in (pair, word)]
-        bins, times = np.unique(np.stack([bucket, *steps]), axis=1, return_counts=True)
-        return pa.table({"bucket": bins[0], "pair": bins[1], "word": bins[2], "times": times})
+        bins, times = np.unique((bucket << 40) + (steps[0] + (1 << 19) << 20) + steps[1] + (1 << 19), return_counts=True)
+        pair, word = ((bins >> shift & (1 << 20) - 1) - (1 << 19) for shift in (20, 0))
+        return pa.table({"bucket": bins >> 40, "pair": pair, "word": word, "times": times})
 
-    def together(chosen: DataFrame, answered: DataFrame, function: Callable, columns: str) -> DataFrame:
-        return chosen.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(function, columns)
+    def together(function: Callable, columns: str) -> DataFrame:
+        return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(function, columns)
 
-    few = F.col("block") < weight_blocks
-    bins = together(blocks.where(few), replies.where(few), held_out, "bucket long, pair long, word long, times long")
+    # However many tokens there are, steps and buckets bound the number of bins.
+    bins = together(held_out, "bucket long, pair long, word long, times long")
     bins = bins.groupBy("bucket", "pair", "word").agg(F.sum("times").alias("times")).toPandas()
     for share in ("pair", "word"):
         bins[share] = np.where(bins[share] > 0, 0.0, np.exp2(bins[share] / 16))
@@ -143,4 +143,4 @@ def score_texts(docs: DataFrame, training: Column, weight_blocks: int = 4) -> Da
         )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return together(blocks, replies, score, f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return together(score, f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
