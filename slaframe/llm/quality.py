@@ -1,8 +1,9 @@
 """Document quality: a weak-label model and a hashed linear scorer.
 
-Heuristic labellers vote on documents: share of symbols, capitals, repeated words and separators, a list of
-insults, and what reviewers said where a document was reviewed.  Expectation-maximisation estimates from
-their agreement how often each labeller is right, and from that the probability that a document is bad.
+Heuristic labellers vote on documents: share of symbols, capitals, repeated words and separators, insults,
+obscenities and hostile phrases in several languages, and what reviewers said where a document was reviewed.
+Expectation-maximisation estimates from their agreement how often each labeller is right, and from that the
+probability that a document is bad.  Without any reviews each labeller is taken at its word.
 These probabilities train a linear scorer on hashed words and the shape of the text, which then judges
 every document.  There are two such models: one for noise (text nobody wrote to be read), one for abuse.
 """
@@ -17,9 +18,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slaframe.llm.text_arrays import split_words, text_slices, utf8
-
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+from slaframe.llm.text_arrays import split_words, text_slices, utf8, window_hashes
+
+# Words that are rarely anything but abuse. Words with a common harmless use are left to the reviews.
+INSULTS = """
+    idiot idiots imbecile imbeciles moron morons moronic stupid dumbass dimwit halfwit nitwit numbskull retarded loser losers
+    scum scumbag scumbags lowlife douchebag jackass subhuman
+    idiota idiotas imbécil imbéciles estúpido estúpida estúpidos gilipollas capullo cretino pendejo tarado
+    idiote idiotes imbécile abruti abrutie crétin crétine débile connard connasse salaud
+    idioten trottel vollidiot dummkopf schwachkopf arschloch drecksack mistkerl abschaum missgeburt
+    otário babaca cretina stronzo stronza coglione
+""".split()
+OBSCENITIES = """
+    fuck fucking fucked fucker motherfucker shit bullshit shithead asshole assholes bitch bitches bastard bastards cunt whore slut wanker
+    mierda joder puta putas puto cabrón hijoputa coño
+    merde putain pute salope enculé enculer bordel
+    scheiße scheisse scheiss fotze hure hurensohn wichser ficken
+    merda caralho foda foder cazzo vaffanculo puttana
+""".split()
+HOSTILE_PHRASES = (  # two words each
+    "kill yourself", "hang yourself", "shut up", "drop dead", "hate you", "despise you", "screw you",
+    "te odio", "te mataré", "cállate ya", "muérete ya", "ta gueule", "te déteste", "va crever",
+    "hasse dich", "hass dich", "verpiss dich", "verrecke doch", "te odeio", "cala boca", "ti odio", "ti ammazzo",
+)
 
 # Above these shares a labeller calls a text noise.
 SHAPE_LIMITS = {"symbols": 0.05, "separators": 0.03, "capitals": 0.4, "repeats": 0.3}
@@ -57,6 +78,17 @@ def word_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes, words.bounds
 
 
+def abuse_signs(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text of ``word_features`` whether it has insults, obscenities and hostile phrases."""
+    phrases, starts = word_features(pa.array(HOSTILE_PHRASES))
+    pairs = window_hashes(hashes, 2)
+    said = np.isin(pairs, window_hashes(phrases, 2)[starts[:-1]])
+    said[bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] <= len(said))] - 1] = False  # pairs that span two texts
+    found = [np.isin(hashes, word_features(pa.array(words))[0]) for words in (INSULTS, OBSCENITIES)] + [said]
+    totals = [np.concatenate([[0], np.cumsum(own), np.full(len(hashes) - len(own), own.sum())]) for own in found]
+    return np.stack([total[bounds[1:]] > total[bounds[:-1]] for total in totals], axis=1)
+
+
 def estimate_labels(votes: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Probability that each document is bad, given votes (documents x labellers) by labellers of unknown accuracy.
 
@@ -154,24 +186,24 @@ def train_quality(docs: DataFrame, reviews: DataFrame, sample: int = 8_000) -> t
             texts = part.column("text")
             hashes, bounds = word_features(texts)
             words = [np.unique(hashes[a:b]).astype(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            columns = [part.column("quality").cast(pa.int32()), part.column("toxic").cast(pa.int32()), pa.array(list(text_shape(texts)), pa.list_(pa.float64())), pa.array(words, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["quality", "toxic", "shape", "words"])
+            columns = [part.column("quality").cast(pa.int32()), part.column("toxic").cast(pa.int32()), pa.array(list(text_shape(texts)), pa.list_(pa.float64())), pa.array(words, pa.list_(pa.int64())), pa.array(list(abuse_signs(hashes, bounds)), pa.list_(pa.bool_()))]
+            yield pa.RecordBatch.from_arrays(columns, ["quality", "toxic", "shape", "words", "signs"])
 
-    rows = chosen.mapInArrow(describe, "quality int, toxic int, shape array<double>, words array<long>").toArrow()
+    rows = chosen.mapInArrow(describe, "quality int, toxic int, shape array<double>, words array<long>, signs array<boolean>").toArrow()
     shapes = rows.column("shape").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(SHAPE_LIMITS))
     lists = rows.column("words").combine_chunks()
     hashes, bounds = lists.values.to_numpy(zero_copy_only=False).view(np.uint64), lists.offsets.to_numpy(zero_copy_only=False)
     words = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    insults = word_features(pa.array(INSULTS))[0]
-    insulting = np.array([np.isin(own, insults).any() for own in words], bool)
+    signs = rows.column("signs").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(bool).reshape(len(rows), 3)
     quality, toxic = (rows.column(name).cast(pa.float64()).to_numpy() for name in ("quality", "toxic"))
     noise = [np.where(share > 1, BAD, GOOD) for share in shapes.T]
     noise.append(np.where(np.isnan(quality), ABSTAINS, np.where(quality == 0, BAD, GOOD)))
-    abuse = [np.where(insulting, BAD, GOOD), np.where(np.isnan(toxic), ABSTAINS, np.where(toxic == 1, BAD, GOOD))]
+    abuse = [*(np.where(sign, BAD, GOOD) for sign in signs.T), np.where(np.isnan(toxic), ABSTAINS, np.where(toxic == 1, BAD, GOOD))]
 
     def fit(votes: list[np.ndarray], features: np.ndarray, used: list[np.ndarray]) -> LinearScorer:
         """Where there are reviews, the scorer learns from reviewed texts: heuristics miss much, so silence says little."""
-        belief, told = estimate_labels(np.stack(votes, axis=1)), votes[-1] != ABSTAINS
+        votes, told = np.stack(votes, axis=1), votes[-1] != ABSTAINS
+        belief = estimate_labels(votes) if told.any() else (votes == BAD).any(axis=1).astype(float)
         told = np.flatnonzero(told if told.any() else ~told)
         return fit_scorer(belief[told], features[told], [used[i] for i in told])
 
