@@ -23,11 +23,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents that share four fifths of their five-word shingles, keep the one with the smallest id.
 
-    Rows that repeat an id stay or go together; rows without an id stay.
+    Each row counts on its own, also if it repeats an id; one without an id is kept only if its group has no other.
     """
-    groups = similar_texts.link_similar(docs, size=5, percent=80)
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")))
+    groups = similar_texts.link_similar(rows.select(F.col("key").alias("doc_id"), "row.text"), size=5, percent=80)
+    members = materialize(groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "row.doc_id"), "key"))
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
+    copies = members.join(first.select("first.key"), "key", "left_anti").select("key")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
