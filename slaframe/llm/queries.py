@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slaframe.llm import decontaminate, language_model, languages, mixture, neighbours, personal_data, quality, repeated_passages, secrets, similar_texts
+from slaframe.llm import decontaminate, language_model, languages, mixture, neighbours, packing, personal_data, phrases, quality, repeated_passages, secrets, similar_texts, whitening
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -99,3 +101,24 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a language model; one fold in seven is held out of training."""
     scored = language_model.score_texts(_table(spark, tables_dir, "documents"), _fold(7) != 2)
     return scored.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its sixteen leading components, decorrelated and at unit variance."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most telling phrases of two or three words in every language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every document in training sequences of 1,024 tokens.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; it defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), tokenizer_file)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
