@@ -10,6 +10,7 @@ for any number of documents, and Spark deals the pieces to the places found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,19 +23,26 @@ from slaframe.llm.text_arrays import text_slices, utf8
 from slaframe.session import materialize
 
 CACHED_WORDS = 500_000  # distinct words whose tokens a task keeps; it starts anew beyond that
+WORDS_AT_ONCE = 1000  # what the tokenizer returns takes far more memory than the tokens
+
+
+def _classes() -> np.ndarray:
+    """1 for ASCII letters and digits, 2 for other visible ASCII characters, 0 for all other bytes."""
+    return np.array([(1 if chr(byte).isalnum() else 2) if 0x20 < byte < 0x7F else 0 for byte in range(256)], np.uint8)
 
 
 def _parts(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before single words, and how many parts each text has.
+    """Texts cut into single words and marks, and how many parts each text has.
 
-    A token never runs across a space that follows a visible character, so tokens of the parts are those of
-    the text.  Cuts are made only after ASCII characters and Latin letters with accents.
+    No token runs from a visible character into a space, nor from a letter or digit into a mark.  So tokens of
+    the parts are those of the text.  Cuts are made only after ASCII characters and accented Latin letters.
     """
     data, offsets = utf8(column)
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80)
+    kind = _classes()[data]
+    accented = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # without the signs for times and divided
+    kind[1:][accented] = 1
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (data[1:] == 0x20) & visible[:-1]
+    cut[1:-1] = (kind[:-1] > 0) & (data[1:] == 0x20) | (kind[:-1] == 1) & (kind[1:] == 2)
     cut[offsets[:-1]] = True
     cut[-1] = False
     starts = np.flatnonzero(cut)
@@ -53,11 +61,15 @@ class _Words:
         if len(self.places) > CACHED_WORDS:
             self.__init__(self.tokenizer)
         new = [word for word in words if word not in self.places]
-        if new:
-            found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast([str(word, "utf-8", "replace") for word in new], add_special_tokens=False)]
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
-            self.tokens = np.concatenate([self.tokens, *(np.array(ids, np.uint32) for ids in found)])
-            self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum([len(ids) for ids in found]))
+        tokens, bounds, end = [self.tokens], [self.bounds], len(self.tokens)
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            texts = [str(word, "utf-8", "replace") for word in new[first : first + WORDS_AT_ONCE]]
+            found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            tokens.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            bounds.append(end + np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
+            end = bounds[-1][-1]
+        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
+        self.tokens, self.bounds = np.concatenate(tokens), np.concatenate(bounds)
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
 

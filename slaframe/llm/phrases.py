@@ -6,8 +6,9 @@ and their negative border.  Where a part turns out frequent that wasn't proposed
 been missed, and another pass counts those, until no such part is left.  So the sample saves work but never
 changes a result.
 
-Tasks hold the proposals as bits of a bitmap of fixed size.  Phrases that share a bit with a proposal are
-counted as well, which costs time and changes nothing.  All counts are kept by the phrases' own text.
+These passes count hashes, which take a fraction of the room of the phrases.  Phrases that share a hash can
+only look more frequent than they are.  A last pass counts those that look frequent by their own text.
+Tasks hold proposals as bits of a bitmap of fixed size; sharing a bit costs time and changes nothing either.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from slaframe.llm.text_arrays import SPACES, lower_ascii, mixed, split_words, te
 from slaframe.session import materialize
 
 ENDS = b".,;:!?\n\x0b\x0c\r"  # no phrase runs across these
-SLICE_BYTES = 4 << 20
 PAGE_BITS = 32768  # of Spark's bitmap functions
 PROPOSAL_BITS = PAGE_BITS << 12  # 16 MB
 SAMPLE = 0.05  # share of documents that propose phrases
@@ -36,96 +36,100 @@ class SliceWords:
     """Words of a slice of documents (``text``, ``lang``, ``seed``), told apart by language."""
 
     def __init__(self, part: pa.RecordBatch) -> None:
-        column = part.column("text")
-        words = split_words(column, lower=True, separators=SPACES + ENDS)
-        data, _ = utf8(column)
-        kind = np.zeros(256, np.int8)
-        kind[list(SPACES)] = 1
-        kind[list(ENDS)] = 2
-        kind = kind[data]
-        rows = np.repeat(np.arange(part.num_rows), np.diff(words.bounds))
-        piece = np.cumsum(kind == 2)[words.starts] if len(data) else words.starts
-        self.goes_on = (piece[1:] == piece[:-1]) & (rows[1:] == rows[:-1])  # whether the next word belongs to the same piece
-        edges = np.append(0, np.cumsum(words.ends - words.starts)).astype(np.int64)
-        letters = np.ascontiguousarray(lower_ascii()[data[kind == 0]])
-        coded = pa.LargeStringArray.from_buffers(len(rows), pa.py_buffer(edges), pa.py_buffer(letters)).dictionary_encode()
-        self.texts, self.text = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
-        langs = part.column("lang").dictionary_encode()
-        self.langs, self.lang = langs.dictionary, langs.indices.to_numpy(zero_copy_only=False)[rows]
-        self.hashes, self.seeds = words.hashes, part.column("seed").to_numpy().view(np.uint64)[rows]
-
-    def spots(self, size: int) -> np.ndarray:
-        """The bit that stands for the phrase of ``size`` words that begins at each word."""
-        hashes = window_hashes(self.hashes, size)
-        return (mixed(hashes ^ self.seeds[: len(hashes)]) % np.uint64(PROPOSAL_BITS)).astype(np.int64)
-
-    def rows(self, starts: np.ndarray, size: int, spots: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-        """Phrases with their counts; each is written out where it begins first."""
-        words = [self.texts.take(pa.array(self.text[starts + i])) for i in range(size)]
-        phrases = pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())).cast(pa.string())
-        return pa.RecordBatch.from_arrays(
-            [self.langs.take(pa.array(self.lang[starts])), phrases, pa.array(np.full(len(starts), size, np.int32)), pa.array(spots), pa.array(times)],
-            ["lang", "phrase", "size", "spot", "times"],
-        )
-
-
-def _holds(proposals: Proposals, spots: np.ndarray) -> np.ndarray:
+        self.words = split_words(part.column("text"), lower=True, separators=SPACES + ENDS)
+        self.data, _ = utf8(part.column("text"))
+        self.rows = np.repeat(np.arange(part.num_rows), np.diff(self.words.bounds))
+        self.seeds = part.column("seed").to_numpy().view(np.uint64)[self.rows]
+        ends = np.zeros(256, bool)
+        ends[list(ENDS)] = True
+        piece = np.cumsum(ends[self.data])[self.words.starts] if len(self.data) else self.rows
+        self.goes_on = (piece[1:] == piece[:-1]) & (self.rows[1:] == self.rows[:-1])  # whether the next word belongs to the same piece
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+    def phrases(self, size: int) -> np.ndarray:
+        """A hash of the phrase of ``size`` words that begins at each word, and of its language."""
+        hashes = window_hashes(self.words.hashes, size)
+        return mixed(hashes ^ self.seeds[: len(hashes)])
+
+    def texts(self) -> pa.DictionaryArray:
+        """Each word, in lower case."""
+        separators = np.zeros(256, bool)
+        separators[list(SPACES + ENDS)] = True
+        edges = np.append(0, np.cumsum(self.words.ends - self.words.starts)).astype(np.int64)
+        letters = np.ascontiguousarray(lower_ascii()[self.data[~separators[self.data]]])
+        return pa.LargeStringArray.from_buffers(len(self), pa.py_buffer(edges), pa.py_buffer(letters)).dictionary_encode()
+
+
+def _holds(proposals: Proposals, hashes: np.ndarray) -> np.ndarray:
     if isinstance(proposals, bool):
-        return np.full(len(spots), proposals)
-    return (proposals[spots >> 3] >> (spots & 7) & 1).astype(bool)
+        return np.full(len(hashes), proposals)
+    spots = hashes % np.uint64(PROPOSAL_BITS)
+    return (proposals[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_phrases(docs: DataFrame, longest: int, proposals: Proposals, counted: Proposals) -> DataFrame:
-    """Count phrases whose parts are all among the ``proposals``, but for those whose parts were all ``counted`` before.
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """The bits of all hashes: at most ``PROPOSAL_BITS``, whatever their number."""
+    spots = hashes.select(F.col("hash").bitwiseAND(PROPOSAL_BITS - 1).alias("spot"))
+    pages = spots.groupBy(F.floor(F.col("spot") / PAGE_BITS).alias("page")).agg(F.bitmap_construct_agg(F.col("spot") % PAGE_BITS).alias("bits"))
+    bitmap = np.zeros((PROPOSAL_BITS // PAGE_BITS, PAGE_BITS // 8), np.uint8)
+    for page, bits in pages.collect():
+        bitmap[page] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
 
-    Words are counted if nothing was before, and so are all words of a language, as the phrase of no words.
+
+def count_hashes(docs: DataFrame, longest: int, proposals: Proposals, counted: Proposals) -> DataFrame:
+    """Count the hashes of phrases whose parts are all among the ``proposals``: ``size``, ``hash``, ``times``.
+
+    Those whose parts were all ``counted`` before are left out; so are single words, if anything was counted.
     """
     held = docs.sparkSession.sparkContext.broadcast((proposals, counted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         proposals, counted = held.value
-        first_pass = counted is False
-        for part in text_slices(batches, limit=SLICE_BYTES):
+        for part in text_slices(batches):
             words = SliceWords(part)
-            total = len(words.text)
-            if not total:
-                continue
-            _, starts, word, times = np.unique(words.text.astype(np.int64) * len(words.langs) + words.lang, return_index=True, return_inverse=True, return_counts=True)
-            spots = words.spots(1)
-            if first_pass:
-                yield words.rows(starts, 1, spots[starts], times)
-                langs, starts, times = np.unique(words.lang, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [words.langs.take(pa.array(langs)), pa.array([""] * len(langs)), pa.array(np.zeros(len(langs), np.int32)), pa.array(np.zeros(len(langs), np.int64)), pa.array(times)],
-                    ["lang", "phrase", "size", "spot", "times"],
-                )
-            shorter, together = word, np.ones(total, bool)  # the phrase one word shorter that begins at each word
-            now, before = _holds(proposals, spots), _holds(counted, spots)
-            for size in range(2, min(longest, total) + 1):
-                together = together[:-1] & words.goes_on[size - 2 :]
-                now, before = together & now[:-1] & now[1:], together & before[:-1] & before[1:]
-                places = np.flatnonzero(now)
-                if not len(places):
-                    break
-                _, starts, phrase, times = np.unique(shorter[places] << 32 | word[places + size - 1], return_index=True, return_inverse=True, return_counts=True)
-                spots = words.spots(size)
-                new = ~before[places[starts]]
-                yield words.rows(places[starts[new]], size, spots[places[starts[new]]], times[new])
-                shorter = np.zeros(len(now), np.int64)
-                shorter[places] = phrase
-                now, before = now & _holds(proposals, spots), before & _holds(counted, spots)
-
-    counts = docs.mapInArrow(count, "lang string, phrase string, size int, spot long, times long")
-    return counts.groupBy("lang", "phrase", "size", "spot").agg(F.sum("times").alias("times"))
-
-
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bits of all phrases: at most ``PROPOSAL_BITS``, whatever their number."""
-    pages = phrases.groupBy(F.floor(F.col("spot") / PAGE_BITS).alias("page")).agg(F.bitmap_construct_agg(F.col("spot") % PAGE_BITS).alias("bits"))
-    bitmap = np.zeros((PROPOSAL_BITS // PAGE_BITS, PAGE_BITS // 8), np.uint8)
-    for page, bits in pages.collect():
-        bitmap[page] = np.frombuffer(bits, np.uint8)
-    return bitmap.ravel()
+            hashes = words.phrases(1)
+            together = now = np.ones(len(words), bool)
+            before = np.full(len(words), counted is not False)
+            for size in range(1, min(longest, len(words)) + 1):
+                if size > 1:
+                    now, before = now & _holds(proposals, hashes), before & _holds(counted, hashes)
+                    hashes, together = words.phrases(size), together[:-1] & words.goes_on[size - 2 :]
+                    now, before = together & now[:-1] & now[1:], together & before[:-1] & before[1:]
+                found, times = np.unique(hashes[now & ~before], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), size, np.int32)), pa.array(found.view(np.int64)), pa.array(times)], ["size", "hash", "times"])
+
+    return docs.mapInArrow(count, "size int, hash long, times long").groupBy("size", "hash").agg(F.sum("times").alias("times"))
+
+
+def count_texts(docs: DataFrame, longest: int, likely: np.ndarray) -> DataFrame:
+    """Count phrases that are likely frequent: ``lang``, ``phrase``, ``size``, ``times``.  The phrase of no words counts all."""
+    held = docs.sparkSession.sparkContext.broadcast(likely)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            words, langs = SliceWords(part), part.column("lang").dictionary_encode()
+            texts, lang = words.texts(), langs.indices.to_numpy(zero_copy_only=False).astype(np.int64)[words.rows]
+            word = texts.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+            begins, shorter = np.ones(len(words) + 1, bool), np.append(lang, 0)  # what begins at each word, one word shorter
+            for size in range(min(longest, len(words)) + 1):
+                if size:
+                    begins = begins[:-1] & _holds(held.value, words.phrases(size))
+                if size > 1:
+                    begins &= words.goes_on[size - 2 :]
+                places = np.flatnonzero(begins[: len(words)])
+                keys = shorter[places] << 32 | word[places + size - 1] if size else lang
+                _, starts, same, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+                shorter[places] = same
+                first = places[starts]
+                written = [texts.dictionary.take(pa.array(word[first + i])) for i in range(size)]
+                phrases = pc.binary_join_element_wise(*written, pa.scalar(" ", pa.large_string())).cast(pa.string()) if size else pa.array([""] * len(first))
+                columns = [langs.dictionary.take(pa.array(lang[first])), phrases, pa.array(np.full(len(first), size, np.int32)), pa.array(times)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "times"])
+
+    return docs.mapInArrow(count, "lang string, phrase string, size int, times long").groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times"))
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: float = SAMPLE) -> DataFrame:
@@ -134,19 +138,13 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: float =
     The phrase of no words (``size`` 0) counts all words of a language.
     """
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).withColumn("seed", F.xxhash64("lang"))
-    proposed = count_phrases(docs.sample(sample, seed=1), longest - 1, True, False).where(F.col("times") >= max(2, least * sample / 2))
-    proposals, counted, frequent = _bitmap(proposed.where("size > 0")), False, []
-    while True:
-        found = materialize(count_phrases(docs, longest, proposals, counted).where((F.col("times") >= least) | (F.col("size") == 0)))
-        frequent.append(found)
-        grown = proposals | _bitmap(found.where(F.col("size").between(1, longest - 1)))
-        if (grown == proposals).all():
-            break
-        proposals, counted = grown, proposals
-    every = frequent[0]
-    for found in frequent[1:]:
-        every = every.union(found)
-    return every.select("lang", "phrase", "size", "times")
+    proposed = count_hashes(docs.sample(sample, seed=1), longest - 1, True, False).where(F.col("times") >= max(2, least * sample / 2))
+    proposals, counted, likely = _bitmap(proposed), False, 0
+    while counted is False or (proposals != counted).any():
+        found = materialize(count_hashes(docs, longest, proposals, counted).where(F.col("times") >= least))
+        likely = likely | _bitmap(found)
+        proposals, counted = proposals | _bitmap(found.where(F.col("size") < longest)), proposals
+    return materialize(count_texts(docs, longest, likely).where((F.col("times") >= least) | (F.col("size") == 0)))
 
 
 def collocations(docs: DataFrame, least: int = 10, longest: int = 3, most: int = 2000, inside: int = 50, sample: float = SAMPLE) -> DataFrame:

@@ -39,8 +39,7 @@ def brute_force(rows, least, most, inside):
 
 
 @pytest.mark.parametrize("sample", [0.0, 0.3, 1.0])  # whatever the sample proposes, nothing changes
-def test_collocations(spark, monkeypatch, sample):
-    monkeypatch.setattr(phrases, "SLICE_BYTES", 3000)
+def test_collocations(spark, sample):
     rng = random.Random(2)
     words = ["kara", "Lone", "mido", "ésel", "terpos", "sun", "ra", "NE"]
     text = lambda n: "".join(rng.choice(words) + rng.choice([" ", " ", "  ", "\t", ", ", ".", "\n", " - "]) for _ in range(n))
