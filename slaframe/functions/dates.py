@@ -18,6 +18,8 @@ from slaframe.functions.text import trim_ws
 # time part), so each cell is parsed once, with one pattern.
 ISO_BY_LENGTH = {19: "yyyy-MM-dd HH:mm:ss", 16: "yyyy-MM-dd HH:mm", 10: "yyyy-MM-dd"}
 DAY_FIRST_BY_COLONS = {2: "d/M/yyyy H:mm:ss", 1: "d/M/yyyy H:mm", 0: "d/M/yyyy"}
+# Days, months and hours have two digits at most; Spark's parser would take more.
+DAY_FIRST = r"^\d\d?/\d\d?/\d{4}(?: \d\d?:|$)"
 # Spreadsheet day serial: days since 1899-12-30 00:00, with an optional fraction.
 SERIAL = r"^\d+(?:\.\d+)?$"
 SERIAL_EPOCH = "1899-12-30 00:00:00"
@@ -42,7 +44,7 @@ def _pattern(t: Column) -> Column:
         cond = iso & (n == length)
         out = F.when(cond, fmt) if out is None else out.when(cond, fmt)
     for count, fmt in DAY_FIRST_BY_COLONS.items():
-        out = out.when(~iso & (colons == count), fmt)
+        out = out.when(~iso & (colons == count) & t.rlike(DAY_FIRST), fmt)
     return out
 
 

@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from slaframe.config import DEFAULT_SETTINGS, Settings
-from slaframe.operators import binding, compare, filters, findings, kpis, manifest, periods, quality, rankings, treat
-from slaframe.plans import ingest, reports
+from slaframe.operators import backlog, binding, changes, compare, filters, findings, kpis, manifest, periods, quality, rankings, treat
+from slaframe.plans import ingest, reports, stored_reports
 from slaframe.session import materialize, shared_dir
 from slaframe.sources import records
 from slaframe.sources.tables import ExportTables
@@ -94,6 +94,12 @@ def late_upload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest.late_upload_audit(t, treat.treated_tickets(t, catalog=catalog), catalog=catalog)
 
 
+def corrected_export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load(spark, tables_dir)
+    catalog = materialize(binding.file_catalog(t))
+    return changes.corrected_export_changes(treat.treated_tickets(t, catalog=catalog), catalog)
+
+
 # KPIs and frequencies ---------------------------------------------------------
 
 
@@ -105,6 +111,10 @@ def monthly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.monthly_history(current_rows(spark, tables_dir))
 
 
+def daily_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backlog.daily_backlog(current_rows(spark, tables_dir))
+
+
 def customer_monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.customer_monthly_kpis(current_rows(spark, tables_dir))
 
@@ -343,6 +353,13 @@ def ingest_restart_resume(spark: SparkSession, tables_dir: str, store: str | Non
     return ingest.ingest_restart_resume(load(spark, tables_dir), store or new_store(spark, "store"))
 
 
+def stored_report_refresh(
+    spark: SparkSession, tables_dir: str, store: str | None = None, reports_dir: str | None = None
+) -> DataFrame:
+    store, reports_dir = store or new_store(spark, "store"), reports_dir or new_store(spark, "reports")
+    return stored_reports.stored_report_refresh(load(spark, tables_dir), store, reports_dir)
+
+
 def single_month_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     return reports.single_month_report(current(spark, tables_dir), out or new_store(spark, "report"))
 

@@ -98,3 +98,10 @@ def test_parsing_ignores_session_time_zone(spark):
 def test_round1_matches_python(spark, x, expected):
     assert round(x, 1) == expected
     assert spark.range(1).select(round1(F.lit(x))).first()[0] == expected
+
+
+def test_days_months_and_hours_have_two_digits_at_most(spark):
+    texts = ["004/05/2026 08:00", "4/005/2026 08:00", "4/5/2026 008:00", "4/5/20260 08:00", "4/5/2026 8:00", "04/05/2026"]
+    df = spark.createDataFrame([(text,) for text in texts], "t string")
+    got = [row[0] for row in df.select(parse_ticket_timestamp(F.col("t"))).collect()]
+    assert got == [None] * 4 + [dt.datetime(2026, 5, 4, 8), dt.datetime(2026, 5, 4)]
