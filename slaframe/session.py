@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -47,6 +48,10 @@ def shared_dir(spark: SparkSession) -> str:
     return str(sc.getCheckpointDir() or path).rstrip("/")
 
 
+# Tables written since each ``settle`` began that hasn't ended yet.
+_on_the_way: list[list[str]] = []
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -59,4 +64,27 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if _on_the_way:
+        _on_the_way[-1].append(path)
     return spark.read.parquet(path)
+
+
+def settle(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``compute`` returns, then delete the tables that were written on the way there.
+
+    Nothing else may still read those tables, so ``compute`` must not hand them out in other ways.
+    """
+    _on_the_way.append([])
+    try:
+        result = compute()
+        written = list(_on_the_way[-1])
+        result = materialize(result)
+    finally:
+        made = _on_the_way.pop()
+    spark = result.sparkSession
+    for path in written:
+        table = spark._jvm.org.apache.hadoop.fs.Path(path)
+        table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+    if _on_the_way:
+        _on_the_way[-1] += [path for path in made if path not in written]
+    return result

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from slaframe.operators import treat
 from slaframe.plans import ingest, reports
+from slaframe.session import materialize, settle
 from slaframe.sources.tables import ExportTables
 from tests.golden import APRIL_FILE, HEADER, MAY_FILE, golden_tables
 
@@ -118,3 +119,15 @@ def test_loading_tables_from_a_folder(spark, tables, tmp_path):
         getattr(tables, name).write.parquet(f"{folder}/{name}.parquet")
     loaded = ExportTables.load(spark, folder)
     assert _rows(treat.treated_tickets(loaded)) == _rows(treat.treated_tickets(tables))
+
+
+def test_tables_on_the_way_are_deleted(spark):
+    outer = materialize(spark.range(3))
+    inner = []
+
+    def compute():
+        inner.append(settle(lambda: materialize(outer).withColumn("x", F.lit(1))))
+        return inner[0].where("id > 0")
+
+    assert settle(compute).count() == 2 and outer.count() == 3
+    assert not os.path.exists(inner[0].inputFiles()[0].removeprefix("file://"))
