@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slaframe.llm import decontaminate, mixture, personal_data, quality, similar_texts
-from slaframe.session import materialize
+from slaframe.session import materialize, settle
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,10 +26,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     Each row counts on its own, also if it repeats an id; one without an id is kept only if its group has no other.
     """
     rows = materialize(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")))
-    groups = similar_texts.link_similar(rows.select(F.col("key").alias("doc_id"), "row.text"), size=5, percent=80)
-    members = materialize(groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "row.doc_id"), "key"))
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
-    copies = members.join(first.select("first.key"), "key", "left_anti").select("key")
+
+    def find_copies() -> DataFrame:
+        groups = similar_texts.link_similar(rows.select(F.col("key").alias("doc_id"), "row.text"), size=5, percent=80)
+        members = materialize(groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "row.doc_id"), "key"))
+        first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
+        return members.join(first.select("first.key"), "key", "left_anti").select("key")
+
+    copies = settle(find_copies)
     return rows.join(copies, "key", "left_anti").select("row.*")
 
 
@@ -67,8 +71,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, tables_dir))
-    return STAGES[-1][1](spark, docs, tables_dir)
+    """All stages over the documents table.  The result of a stage is deleted once the next one is written."""
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return spark.read.parquet(f"{tables_dir}/documents.parquet")
+        return settle(lambda: STAGES[stages - 1][1](spark, after(stages - 1), tables_dir))
+
+    return after(len(STAGES))
