@@ -10,6 +10,7 @@ for any number of documents, and Spark deals the pieces to the places found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 from slaframe.llm.text_arrays import text_slices, utf8
 from slaframe.session import materialize
 
-CACHED_WORDS = 500_000  # distinct words whose tokens a task keeps; it starts anew beyond that
+CACHED_WORDS = 300_000  # distinct words whose tokens a Python worker keeps; it starts anew beyond that
 WORDS_AT_ONCE = 1000  # what the tokenizer returns takes far more memory than the tokens
 
 
@@ -73,6 +74,14 @@ class _Words:
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
 
+@lru_cache(maxsize=1)
+def _words_of(model: str) -> _Words:
+    """A worker's tokenizer and the words it has seen, for all its tasks."""
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.encode_special_tokens = True
+    return _Words(tokenizer)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end: int = 2) -> DataFrame:
     """Tokens of each document and an ``end`` token, cut into pieces of ``capacity`` tokens, of which the first may be shorter.
 
@@ -84,9 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end
         model = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary, of a fixed size
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
-        words = _Words(tokenizer)
+        words = _words_of(model.value)
         for part in text_slices(batches):
             parts, counts = _parts(part.column("text"))
             coded = parts.dictionary_encode()
