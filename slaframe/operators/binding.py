@@ -9,7 +9,7 @@ table, with no join and no Python per row.
 
 The catalog gathers everything the record-level jobs need per file (desk,
 month, acceptance, bound positions, supersession) into one small DataFrame
-that is broadcast, after a size check, into the join with the records.
+that is joined with the records.
 """
 
 from __future__ import annotations
