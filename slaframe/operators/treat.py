@@ -3,6 +3,7 @@
 Records are joined to the file catalog on file_id and reduced to the cells bound for their file; every derived
 column is then a built-in expression over those cells.  The only shuffle hash-partitions the narrow bound cells
 on (file_id, line_no), which spreads the parsing over all cores.
+"""
 
 from __future__ import annotations
 
