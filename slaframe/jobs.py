@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from slaframe.config import DEFAULT_SETTINGS, Settings
-from slaframe.operators import backlog, binding, changes, compare, filters, findings, kpis, manifest, periods, quality, rankings, treat
+from slaframe.operators import backlog, binding, changes, compare, filters, findings, kpis, manifest, periods, quality, rankings, summaries, treat
 from slaframe.plans import ingest, reports, stored_reports
 from slaframe.session import materialize, shared_dir
 from slaframe.sources import records
@@ -290,6 +290,10 @@ def audit_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.audit_matrix(current(spark, tables_dir))
 
 
+def customer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.customer_name_variants(current_rows(spark, tables_dir))
+
+
 # Saved filters -----------------------------------------------------------------------------
 
 
@@ -333,6 +337,11 @@ def opened_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filters.opened_date_bounds(current_rows(spark, tables_dir))
 
 
+def any_range_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores one summary per month, then answers every range of months from the summaries alone."""
+    return summaries.range_summaries(materialize(summaries.month_summaries(current_rows(spark, tables_dir))))
+
+
 # Stored tables and report bundles ------------------------------------------------------------
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from slaframe.config import DEFAULT_SETTINGS, STATUS_CODES, Settings
 from slaframe.functions.numbers import rate
+from slaframe.operators.numbering import numbered
 
 # The sixteen KPI measures, in reporting order.
 KPI_MEASURES = (
@@ -150,9 +151,7 @@ def ranked(counts: DataFrame, group: list[str], measure: str, value: str, limit:
 def dimension_frequency(current: DataFrame) -> DataFrame:
     """Tickets per month, dimension and value, ranked largest first (1..n)."""
     counts = dimension_counts(current, ["period"])
-    return ranked(counts, ["period", "dimension"], "tickets", "value").select(
-        "period", "dimension", "value", "tickets", "rank"
-    )
+    return numbered(counts, ["period", "dimension"], [F.desc("tickets"), F.asc("value")], "rank")
 
 
 def leaders(counts: DataFrame, group: list[str], value: str = "value", measure: str = "tickets") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slaframe.config import DEFAULT_SETTINGS, STATUS_CODES, Settings
 from slaframe.functions.numbers import format1
+from slaframe.functions.text import match_key
 from slaframe.operators.kpis import dimension_counts, kpis_by, leaders
 
 # Completeness checks, in reporting order.
@@ -118,3 +119,27 @@ def audit_matrix(current: DataFrame) -> DataFrame:
     )
     return long.filter(F.col("any_fcr") | ~F.col("indicator").isin("fcr_within", "fcr_rate")).drop("any_fcr")
 
+
+
+def customer_name_variants(current: DataFrame) -> DataFrame:
+    """Customers whose tickets are split over several spellings of one name, with the spelling to keep.
+
+    Spellings belong together if they differ only in case, accents, punctuation or white space.  The one with
+    the most tickets is suggested; ties go to the first in binary order.  Names without letters and digits are
+    left out.
+    """
+    spellings = current.groupBy("customer").agg(F.count(F.lit(1)).alias("tickets"))
+    same = Window.partitionBy("match_key")
+    return (
+        spellings.withColumn("match_key", match_key(F.col("customer")))
+        .where("match_key <> ''")
+        .withColumns(
+            {
+                "spellings": F.count(F.lit(1)).over(same),
+                "group_tickets": F.sum("tickets").over(same),
+                "suggested_name": F.min_by("customer", F.struct(-F.col("tickets"), "customer")).over(same),
+            }
+        )
+        .where("spellings > 1")
+        .select("match_key", "customer", "tickets", "group_tickets", "suggested_name")
+    )

@@ -1,8 +1,8 @@
 """The treated ticket table and the per-record operators it is built from.
 
 Records are joined to the file catalog on file_id and reduced to the cells bound for their file; every derived
-column is then a built-in expression over those cells.  The only shuffle hash-partitions the narrow bound cells
-on (file_id, line_no), which spreads the parsing over all cores.
+column is then a built-in expression over those cells.  The only shuffle is for tables of few files: it
+hash-partitions the narrow bound cells on (file_id, line_no), which spreads the parsing over all cores.
 """
 
 from __future__ import annotations
@@ -158,7 +158,7 @@ def cell(pos_col: str) -> Column:
 
 
 def bound_cells(
-    records: DataFrame, catalog: DataFrame, settings: Settings = DEFAULT_SETTINGS, spread: bool = True,
+    records: DataFrame, catalog: DataFrame, settings: Settings = DEFAULT_SETTINGS, spread: bool | None = None,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Bound cells of records of accepted files, one column ``raw_<name>`` per cell.
@@ -168,8 +168,11 @@ def bound_cells(
     ``spread`` the rows are hash-partitioned on (file_id, line_no) into
     the session's shuffle partitions, so parsing runs on every core even when
     a source file arrives as one split.  Only the narrow bound cells move,
-    never free-text columns.  Without it, treatment needs no shuffle.
+    never free-text columns.  Without it, treatment needs no shuffle.  Unless
+    told, only records that come in fewer files than there are cores are spread.
     """
+    if spread is None:
+        spread = len(records.inputFiles()) < records.sparkSession.sparkContext.defaultParallelism
     layout = catalog.filter(F.col("accepted")).select(*_CATALOG_FIELDS, *extra)
     joined = records.join(layout, "file_id")
     narrow = joined.select(
