@@ -7,10 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from slaframe.operators import filters, kpis, quality, summaries
+from slaframe.operators import filters, kpis, quality, summaries, treat
 from slaframe.operators.filter_index import filter_volumes, match_filters
 from slaframe.operators.filters import PRESET_LISTS
 from slaframe.operators.numbering import numbered
+from tests.golden import golden_tables
 
 TICKETS = "id int, period date, opened_at timestamp_ntz, customer string, main_category string, request string, agent string, sla_status string, status_72h string, field string"
 FILTERS = (
@@ -125,3 +126,16 @@ def test_customer_name_variants(spark):
         ("orbita sul", "orbita-sul", 1, 5, "Órbita Sul"),
         ("orbita sul", "Órbita Sul", 3, 5, "Órbita Sul"),
     ]
+
+
+def test_records_of_many_files_stay_where_they_are(spark, tmp_path, capsys):
+    tables = golden_tables(spark)
+    plans = []
+    for files in (1, 2 * spark.sparkContext.defaultParallelism):
+        path = str(tmp_path / str(files))
+        tables.export_rows.repartition(files, "line_no", "file_id").write.option("maxRecordsPerFile", 1 if files > 1 else 0).parquet(path)
+        treated = treat.treated_tickets(tables.replace(export_rows=spark.read.parquet(path)))
+        assert treated.count() == tables.export_rows.count()
+        treated.explain()
+        plans.append("REPARTITION_BY_COL" in capsys.readouterr().out)
+    assert plans == [True, False]
