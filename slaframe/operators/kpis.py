@@ -9,12 +9,15 @@ adds one row per map task to the shuffle, not a third of the data.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slaframe.config import DEFAULT_SETTINGS, STATUS_CODES, Settings
 from slaframe.functions.numbers import rate
 from slaframe.operators.numbering import numbered
+from slaframe.operators.summaries import TRACKED_REQUESTS
 
 # The sixteen KPI measures, in reporting order.
 KPI_MEASURES = (
@@ -298,14 +301,14 @@ def approx_distinct_customers_by_month(current: DataFrame, rsd: float = 0.01) ->
 def approx_top_requests(current: DataFrame, min_share: float = 0.015) -> DataFrame:
     """Heavy-hitter requests per month: those holding at least ``min_share`` of tickets.
 
-    Counts are combined on the map side before the shuffle, so the shuffle
-    carries one row per (task, month, request) whatever the volume; the
-    reported counts are exact, well within the stated tolerance.
+    One sketch per month finds them, so neither a task nor the shuffle holds all requests of a month.
+    Counts are within about 0.2 % of the month's tickets.
     """
-    counts = current.groupBy("period", "request").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy("period"))
+    most = math.ceil(1 / min_share)  # no more requests can hold that share
+    top = F.expr(f"approx_top_k(request, {most}, {max(most, TRACKED_REQUESTS)})")
+    months = current.groupBy("period").agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
     return (
-        counts.withColumn("total", total)
-        .filter(F.col("n") >= F.lit(min_share) * F.col("total"))
-        .select("period", "request", F.col("n").cast("double").alias("est_tickets"))
+        months.select("period", "total", F.inline("top"))
+        .where(F.col("count") >= F.lit(min_share) * F.col("total"))
+        .select("period", F.col("item").alias("request"), F.col("count").cast("double").alias("est_tickets"))
     )

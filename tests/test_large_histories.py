@@ -116,6 +116,12 @@ def test_frequencies_and_domains(tickets, rows):
     assert march == ["Não informado", *sorted({row[6] for row in rows if row[1].month == 3})]
 
 
+def test_frequent_requests(tickets, rows):
+    counts, totals = Counter((row[1], row[5]) for row in rows), Counter(row[1] for row in rows)
+    want = {(*key, float(count)) for key, count in counts.items() if count >= 0.05 * totals[key[0]]}
+    assert set(map(tuple, kpis.approx_top_requests(tickets, 0.05).collect())) == want and len(want) > 6
+
+
 def test_customer_name_variants(spark):
     names = ["Órbita Sul"] * 3 + ["ORBITA SUL", "orbita-sul"] + ["Beta", "beta"] + ["Só uma"] * 2 + ["--", "?!"]
     found = quality.customer_name_variants(spark.createDataFrame([(name,) for name in names], "customer string"))
