@@ -139,6 +139,8 @@ def _compatible(n: np.ndarray, bits: np.ndarray, a: np.ndarray, b: np.ndarray, p
 def _ties(tiles: DataFrame, percent: int) -> DataFrame:
     """Pairs that tie all sets of a tile together that candidate pairs connect: ``a``, ``b``, fewer than rows in the tile.
 
+    ``first`` is the smallest set that they are tied to in a tile, and ``times`` the number of tiles that found the pair.
+
     Rows of a tile arrive together.  Row i is held against row i + 1, then i + 2 and so on, for all rows of a
     batch at once, unless both are tied already.
     """
@@ -171,11 +173,13 @@ def _ties(tiles: DataFrame, percent: int) -> DataFrame:
                 if one != other:
                     own = tied[starts[row] :]
                     own[own == other] = one
-                    found.append((node[row - step], node[row]))
+                    found.append((row - step, row))
         found = np.array(found, np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+        ends = [node[found[:, 0]], node[found[:, 1]], node[tied[found[:, 1]]]]
+        return pa.RecordBatch.from_arrays([pa.array(end.astype(np.int64)) for end in ends], ["a", "b", "first"])
 
-    return tiles.mapInArrow(search, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("times"))
+    found = tiles.mapInArrow(search, "a long, b long, first long")
+    return found.groupBy("a", "b").agg(F.count("*").alias("times"), F.min("first").alias("first"))
 
 
 def _tiles(parts: DataFrame, percent: int) -> DataFrame:
@@ -286,11 +290,13 @@ def _links_within(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
 def _groups(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The component of each node that links with another: ``node``, ``component``."""
     ties = materialize(_ties(_tiles(classes.select("node", F.inline("parts")), percent), percent))
-    clusters = materialize(connected_components(ties.select("a", "b")).withColumnRenamed("component", "cluster"))
+    # Ties of a tile may form a long chain. Ties to its first set say the same and are followed in a few rounds.
+    edges = ties.select(F.explode(F.array("a", "first")).alias("a"), "b")
+    clusters = materialize(connected_components(edges).withColumnRenamed("component", "cluster"))
     sets = _sets_of(clusters, docs, size)
 
-    # One or two ties of each set are verified first, the one that most tiles found and the smallest. They join most groups.
-    few = ties.groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("most"), F.min("a").alias("least"))
+    # One or two pairs of each set are verified first, with the set that most tiles tie it to and with the first one. They join most groups.
+    few = ties.groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("most"), F.min("first").alias("least"))
     links = _verified(few.select(F.explode(F.array_distinct(F.array("most", "least"))).alias("a"), "b"), sets, percent)
     groups = connected_components(links)
     members = clusters.join(groups, "node", "left").join(classes.select("node", "n"), "node").select("cluster", "node", "n", F.coalesce("component", "node").alias("component"))
