@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slaframe.config import DEFAULT_SETTINGS, Settings
 from slaframe.operators import backlog, binding, changes, compare, filters, findings, kpis, manifest, periods, quality, rankings, summaries, treat
-from slaframe.plans import ingest, reports, stored_reports
+from slaframe.plans import filtered_reports, ingest, reports, stored_reports
 from slaframe.session import materialize, shared_dir
 from slaframe.sources import records
 from slaframe.sources.tables import ExportTables
@@ -377,6 +377,10 @@ def comparison_history_report(spark: SparkSession, tables_dir: str, out: str | N
     return reports.comparison_history_report(current(spark, tables_dir), out or new_store(spark, "report"))
 
 
+def preset_report_bundle(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    return filtered_reports.preset_report_bundle(*_presets(spark, tables_dir), out or new_store(spark, "report"))
+
+
 # Record-level views ---------------------------------------------------------------------------
 
 

@@ -162,11 +162,15 @@ def customer_kpi_comparison(current: DataFrame, settings: Settings = DEFAULT_SET
     )
 
 
-def frequency_comparison(current: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Ticket counts by customer, main category and request beside the previous month."""
-    counts = dimension_counts(current, ["period"], DIMENSIONS)
-    p = paired(counts, ["dimension", "value"], ["tickets"], month_pairs(current), "either", settings)
+def frequency_comparison(
+    current: DataFrame, settings: Settings = DEFAULT_SETTINGS, keys: list[str] = [], pairs: DataFrame | None = None
+) -> DataFrame:
+    """Ticket counts by customer, main category and request beside the previous month, for each group of ``keys``."""
+    counts = dimension_counts(current, ["period", *keys], DIMENSIONS)
+    pairs = pairs if pairs is not None else month_pairs(current)
+    p = paired(counts, [*keys, "dimension", "value"], ["tickets"], pairs, "either", settings)
     return p.select(
+        *keys,
         "period",
         "dimension",
         "value",

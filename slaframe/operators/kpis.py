@@ -97,9 +97,13 @@ def kpi_summary(current: DataFrame) -> DataFrame:
 
 def monthly_history(current: DataFrame) -> DataFrame:
     """Month-by-month volume, SLA, backlog, 72-hour and one-hour results, all desks."""
-    k = kpis_by(current, ["period"], with_customers=False)
+    return history_columns(kpis_by(current, ["period"], with_customers=False), ["period"])
+
+
+def history_columns(k: DataFrame, keys: list[str]) -> DataFrame:
+    """The columns of :func:`monthly_history` from KPI counts per ``keys``."""
     return k.select(
-        "period",
+        *keys,
         "total",
         "sla_within",
         "sla_over",
@@ -256,19 +260,19 @@ def status_share(current: DataFrame) -> DataFrame:
     )
 
 
-def kpi_long(current: DataFrame) -> DataFrame:
-    """Each month's 26 KPI entries as (indicator, value_num, value_text) rows."""
-    k = kpis_by(current, ["period"])
-    top = leaders(dimension_counts(current, ["period"]), ["period", "dimension"])
-    wide_top = top.groupBy("period").agg(
+def kpi_long(current: DataFrame, keys: list[str] = ["period"]) -> DataFrame:
+    """The 26 KPI entries of each month, or other group, as (indicator, value_num, value_text) rows."""
+    k = kpis_by(current, keys)
+    top = leaders(dimension_counts(current, keys), [*keys, "dimension"])
+    wide_top = top.groupBy(*keys).agg(
         *[
             F.max(F.when(F.col("dimension") == d, F.col(c))).alias(f"{name}{suffix}")
             for d, name in (("customer", "top_customer"), ("main_category", "top_category"), ("request", "top_request"))
             for c, suffix in (("leader", ""), ("tickets", "_tickets"))
         ]
     )
-    causes = root_causes(current)
-    wide = k.join(wide_top, "period").join(causes, "period")
+    causes = root_causes(current, keys)
+    wide = k.join(wide_top, keys).join(causes, keys)
     numbers = list(KPI_MEASURES) + [
         "top_customer_tickets",
         "top_category_tickets",
@@ -286,8 +290,8 @@ def kpi_long(current: DataFrame) -> DataFrame:
                  F.col(t).alias("value_text"))
         for t in texts
     ]
-    return wide.select("period", F.explode(F.array(*entries)).alias("e")).select(
-        "period", "e.indicator", "e.value_num", "e.value_text"
+    return wide.select(*keys, F.explode(F.array(*entries)).alias("e")).select(
+        *keys, "e.indicator", "e.value_num", "e.value_text"
     )
 
 

@@ -92,14 +92,21 @@ def audit_matrix(current: DataFrame) -> DataFrame:
     resolved within one hour.
     """
     k = kpis_by(current, ["period"], with_customers=False)
-    top = leaders(dimension_counts(current, ["period"], ("customer", "main_category")), ["period", "dimension"])
-    wide_top = top.groupBy("period").agg(
+    return audit_lines(k.join(audit_leaders(current, ["period"]), "period"), [])
+
+
+def audit_leaders(current: DataFrame, keys: list[str]) -> DataFrame:
+    """The most frequent main category and customer of each group: ``top_category``, ``top_customer``."""
+    top = leaders(dimension_counts(current, keys, ("customer", "main_category")), [*keys, "dimension"])
+    return top.groupBy(*keys).agg(
         F.max(F.when(F.col("dimension") == "main_category", F.col("leader"))).alias("top_category"),
         F.max(F.when(F.col("dimension") == "customer", F.col("leader"))).alias("top_customer"),
     )
-    wide = k.join(wide_top, "period").withColumn(
-        "any_fcr", F.bool_or(F.col("fcr_within") > 0).over(Window.partitionBy())
-    )
+
+
+def audit_lines(wide: DataFrame, keys: list[str]) -> DataFrame:
+    """The indicators of months with KPIs and leaders, as text; every group of ``keys`` is a matrix of its own."""
+    wide = wide.withColumn("any_fcr", F.bool_or(F.col("fcr_within") > 0).over(Window.partitionBy(*keys)))
 
     def text(name: str, kind: str):
         if kind == "count":
@@ -114,8 +121,8 @@ def audit_matrix(current: DataFrame) -> DataFrame:
             for i, (name, kind) in enumerate(AUDIT_INDICATORS, start=1)
         ]
     )
-    long = wide.select("period", "any_fcr", F.explode(entries).alias("e")).select(
-        "e.indicator", "e.ordinal", "period", "e.value", "any_fcr"
+    long = wide.select(*keys, "period", "any_fcr", F.explode(entries).alias("e")).select(
+        *keys, "e.indicator", "e.ordinal", "period", "e.value", "any_fcr"
     )
     return long.filter(F.col("any_fcr") | ~F.col("indicator").isin("fcr_within", "fcr_rate")).drop("any_fcr")
 
