@@ -228,8 +228,8 @@ def executive_summary(current: DataFrame, settings: Settings = DEFAULT_SETTINGS)
         ),
         F.concat(
             F.lit("A taxa de SLA "),
-            direction(rate_d, "subiu", "caiu", "ficou estável"),
-            F.lit(" para "), _fmt_pct(F.col("cur_sla_rate")), F.lit(" ("), _fmt_signed(rate_d), F.lit(" p.p.), com "),
+            direction(rate_d, "subiu para ", "caiu para ", "ficou estável em "),
+            _fmt_pct(F.col("cur_sla_rate")), F.lit(" ("), _fmt_signed(rate_d), F.lit(" p.p.), com "),
             _fmt_int(F.col("cur_sla_within")), F.lit(" chamados dentro e "), _fmt_int(F.col("cur_sla_over")),
             F.lit(" fora do prazo."),
         ),
