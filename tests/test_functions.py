@@ -105,3 +105,9 @@ def test_days_months_and_hours_have_two_digits_at_most(spark):
     df = spark.createDataFrame([(text,) for text in texts], "t string")
     got = [row[0] for row in df.select(parse_ticket_timestamp(F.col("t"))).collect()]
     assert got == [None] * 4 + [dt.datetime(2026, 5, 4, 8), dt.datetime(2026, 5, 4)]
+
+
+def test_match_key_tries_no_long_pattern(spark):
+    # A pattern that lists hundreds of characters is tried one by one on every letter of every name.
+    plan = spark.range(1).select(match_key(F.col("id").cast("string")))._jdf.queryExecution().analyzed().toString()
+    assert "RLIKE" not in plan
