@@ -74,6 +74,14 @@ def test_restart_finishes_without_duplicates(spark, tables, tmp_path):
     assert result[MAY_FILE]["rows_written"] == 9
 
 
+def test_records_of_many_files_are_spread(spark, tables, tmp_path):
+    path = str(tmp_path / "records")
+    tables.export_rows.repartition(12).write.parquet(path)
+    treated = treat.treated_tickets(tables.replace(export_rows=spark.read.parquet(path)))
+    assert "RepartitionByExpression [file_id" in treated._jdf.queryExecution().analyzed().toString()
+    assert _rows(treated) == _rows(treat.treated_tickets(tables))
+
+
 def test_moved_file_leaves_its_old_month(spark, tmp_path):
     tables, store = golden_tables(spark), str(tmp_path / "moved")
     ingest.upsert_files(tables, tables.export_files, store)
