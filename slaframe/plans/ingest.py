@@ -197,12 +197,15 @@ def ingest_restart_resume(
     batch_size: int = 10,
     stop_after: int | None = None,
     settings: Settings = DEFAULT_SETTINGS,
+    merges: int = 4,
 ) -> DataFrame:
     """Ingest in upload-order batches, recording each finished batch; resume on rerun.
 
     A run skips the batches already recorded under ``<store>/progress`` and
-    merges the rest in order.  ``stop_after`` ends the run after that many
-    new batches, as an interruption would.  Returns one row per file:
+    merges the rest in order.  Every merge reads the records once, so the batches
+    that are left go into the store in at most ``merges`` steps, however many they
+    are; a step that was interrupted is repeated.  ``stop_after`` ends the run after
+    that many new batches, as an interruption would.  Returns one row per file:
     file_id, batch, accepted, rows_written.
     """
     spark = tables.export_rows.sparkSession
@@ -214,16 +217,15 @@ def ingest_restart_resume(
     done = read_stored(spark, f"{store}/progress")
     finished = set() if done is None else {r["batch"] for r in done.select("batch").distinct().collect()}
     batches = sorted(r["batch"] for r in plan.select("batch").distinct().collect())
-    ran = 0
-    for batch in batches:
-        if batch in finished:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        upsert_files(tables, plan.filter(F.col("batch") == batch), store, settings)
-        marker = spark.createDataFrame([(dt.datetime.now(),)], "finished_at timestamp")
-        marker.write.mode("overwrite").parquet(f"{store}/progress/batch={batch}")
-        ran += 1
+    waiting = [batch for batch in batches if batch not in finished][:stop_after]
+    step = max(1, -(-len(waiting) // merges))
+    for start in range(0, len(waiting), step):
+        merged = waiting[start : start + step]
+        upsert_files(tables, plan.filter(F.col("batch").isin(merged)), store, settings)
+        now = dt.datetime.now()
+        markers = spark.createDataFrame([(now, batch) for batch in merged], "finished_at timestamp, batch int").coalesce(1)
+        writer = markers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch").parquet(f"{store}/progress")
     register = read_register(spark, store)
     files = plan.join(register.select("file_id", "accepted"), "file_id", "left")
     return rows_written(spark, store, files).select("file_id", "batch", "accepted", "rows_written")

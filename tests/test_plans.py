@@ -74,6 +74,18 @@ def test_restart_finishes_without_duplicates(spark, tables, tmp_path):
     assert result[MAY_FILE]["rows_written"] == 9
 
 
+def test_many_batches_take_few_merges(spark, tables, tmp_path, monkeypatch):
+    store, merged = str(tmp_path / "many"), []
+    merge = ingest.upsert_files
+    monkeypatch.setattr(ingest, "upsert_files", lambda *args: merged.append(merge(*args)))
+    result = ingest.ingest_restart_resume(tables, store, batch_size=1, merges=2)
+    assert len(merged) == 2 and {r["batch"] for r in result.collect()} == {1, 2, 3, 4, 5, 6}
+    assert {r["batch"] for r in spark.read.parquet(f"{store}/progress").collect()} == {1, 2, 3, 4, 5, 6}
+    assert _rows(ingest.read_treated(spark, store)) == _rows(treat.treated_tickets(tables))
+    ingest.ingest_restart_resume(tables, store, batch_size=1)
+    assert len(merged) == 2
+
+
 def test_records_of_many_files_are_spread(spark, tables, tmp_path):
     path = str(tmp_path / "records")
     tables.export_rows.repartition(12).write.parquet(path)
