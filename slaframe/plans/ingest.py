@@ -163,8 +163,9 @@ def upsert_files(tables: ExportTables, file_ids: DataFrame, store: str, settings
     if stored is not None:
         kept = stored.filter(F.col("period").isin(touched)).join(ids, "file_id", "left_anti")
         rows = kept.drop("superseded").unionByName(rows)
-    merged = materialize(rows.join(register.filter("accepted").select("file_id", "superseded"), "file_id"))
-    _write_months(merged, store)
+    merged = rows.join(register.filter("accepted").select("file_id", "superseded"), "file_id")
+    # Rows read from the months that are replaced must be safe elsewhere first.
+    _write_months(merged if stored is None else materialize(merged), store)
     write_register(register, store)
 
 

@@ -86,6 +86,13 @@ def test_many_batches_take_few_merges(spark, tables, tmp_path, monkeypatch):
     assert len(merged) == 2
 
 
+def test_first_load_writes_tickets_once(tables, tmp_path, monkeypatch):
+    copied = []
+    monkeypatch.setattr(ingest, "materialize", lambda df: copied.append(df.columns) or materialize(df))
+    ingest.upsert_files(tables, tables.export_files, str(tmp_path / "once"))
+    assert copied and not any("ticket_id" in columns for columns in copied)
+
+
 def test_records_of_many_files_are_spread(spark, tables, tmp_path):
     path = str(tmp_path / "records")
     tables.export_rows.repartition(12).write.parquet(path)
