@@ -169,18 +169,17 @@ class BoostedTrees:
         return self.margin(features) >= self.threshold
 
 
-def train_trees(docs: DataFrame, sample: int = 40_000, rounds: int = 8, depth: int = 4, precision: float = 0.98) -> BoostedTrees | None:
-    """Learn from about ``sample`` whole documents, chosen by hashed id, how personal numbers look and read.
+def train_trees(docs: DataFrame, rounds: int = 8, depth: int = 4, precision: float = 0.98) -> BoostedTrees | None:
+    """Learn from all documents how personal numbers look and read.
 
     Examples are proven phone numbers and cards, rewritten in loose formats where they stand; clearly plain
     numbers count against.  Candidates that may be either teach nothing.  One document in four is held out.
     Going down from the highest score there, the threshold is where fewer than ``precision`` of the numbers
     around a score are examples.  Returns None if there is nothing to learn from, or no score is that precise.
     """
-    share = min(1.0, sample / max(docs.count(), 1))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     text = F.col("text")
-    rows = docs.select("text", place.alias("place")).where(F.col("place") < int(share * 1_000_000)).where(text.rlike("[0-9].*[0-9]"))
+    rows = docs.select("text", place.alias("place")).where(text.rlike("[0-9].*[0-9]"))
     rows = rows.select("place", "text", proven_spans(text).alias("proven"))
     plain = rows.select("place", F.explode(F.filter(_candidates(text), lambda one: one["plain"] & ~_touches(one, F.col("proven")))).alias("candidate"), F.lit(0.0).alias("label"))
     span = F.col("span")
