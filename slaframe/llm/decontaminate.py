@@ -2,12 +2,14 @@
 
 Texts are compared as lower-cased words of letters and digits, so punctuation, case and spacing don't hide
 a copied passage.  Every run of ``window`` item words is a pattern; an item with fewer words is one pattern.
+The automaton steps from word to word, not from letter to letter, which keeps it small.
 A document is scanned once for all patterns, and matches are mapped back to its original text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -18,13 +20,18 @@ from pyspark.sql import functions as F
 from slaframe.llm.text_arrays import text_slices
 from slaframe.session import materialize
 
-# Bytes of the patterns that one automaton holds; it takes about eighty times as much memory.
+# Bytes of the patterns that one automaton holds.
 AUTOMATON_BYTES = 2 << 20
 
 RUN = pa.struct([(name, pa.int32()) for name in ("first", "last", "start", "end")])
 FOUND = "n_words long, hits array<struct<first:int,last:int,start:int,end:int>>, items array<string>"
 
-Patterns = dict[str, tuple[int, set[str]]]  # a pattern's number of words and the items that have it
+
+class Patterns(NamedTuple):
+    """Patterns for one automaton."""
+
+    numbers: dict[bytes, int]  # of each word that occurs in a pattern, from 1
+    items: dict[tuple[int, ...], set[str]]  # for each pattern, as word numbers, the items that have it
 
 
 def _word_table() -> bytes:
@@ -40,41 +47,37 @@ _WORDS = _word_table()
 
 def _patterns(items: Iterable[tuple], window: int) -> Iterator[Patterns]:
     """All patterns, in groups small enough for one automaton."""
-    group: Patterns = {}
-    size = 0
+    group, size = Patterns({}, {}), 0
     for item_id, text in items:
         words = (text or "").encode().translate(_WORDS).split()
         length = min(window, len(words))
         for first in range(len(words) - length + 1 if words else 0):
-            pattern = (b" %s " % b" ".join(words[first : first + length])).decode("latin-1")
-            if pattern not in group:
-                group[pattern] = length, set()
-                size += len(pattern)
+            run = words[first : first + length]
+            pattern = tuple(group.numbers.setdefault(word, len(group.numbers) + 1) for word in run)
+            if pattern not in group.items:
+                group.items[pattern] = set()
+                size += sum(map(len, run)) + length
             if item_id is not None:
-                group[pattern][1].add(str(item_id))
+                group.items[pattern].add(str(item_id))
         if size >= AUTOMATON_BYTES:
             yield group
-            group, size = {}, 0
+            group, size = Patterns({}, {}), 0
     yield group
 
 
 def _automaton(patterns: Patterns) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for pattern, found in patterns.items():
-        automaton.add_word(pattern, found)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    for pattern, found in patterns.items.items():
+        automaton.add_word(pattern, (len(pattern), found))
     automaton.make_automaton()
     return automaton
 
 
-def _scan(line: bytes, automaton: ahocorasick.Automaton) -> tuple[list[tuple[int, int]], set[str]]:
-    """First and last word of every occurrence in a line of words between single spaces, and their items."""
+def _scan(words: list[bytes], numbers: dict[bytes, int], automaton: ahocorasick.Automaton) -> tuple[list[tuple[int, int]], set[str]]:
+    """First and last word of every occurrence in a text, and their items."""
     runs: list[tuple[int, int]] = []
     items: set[str] = set()
-    spaces = None
-    for end, (length, found) in automaton.iter(line.decode("latin-1")):
-        if spaces is None:
-            spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
-        last = int(np.searchsorted(spaces, end)) - 1
+    for last, (length, found) in automaton.iter(tuple([numbers.get(word, 0) for word in words])):
         runs.append((last - length + 1, last))
         items |= found
     return runs, items
@@ -113,28 +116,31 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, keep: list[st
     context = docs.sparkSession.sparkContext
     parts = [context.broadcast(group) for group in _patterns(benchmark.select("item_id", "text").toLocalIterator(), window)]
     nothing = F.from_json(F.lit("{}"), FOUND)
-    found = docs.select(F.struct(*keep).alias("row"), "text", nothing["hits"].alias("hits"), nothing["items"].alias("items"))
+    kept_text = "text" in keep  # then it isn't sent to the tasks twice
+    found = docs.select(F.struct(*keep).alias("row"), *([] if kept_text else ["text"]), nothing["hits"].alias("hits"), nothing["items"].alias("items"))
     row = found.schema["row"].dataType.simpleString()
     for place, part in enumerate(parts):
         final = place == len(parts) - 1
 
         def scan(batches: Iterator[pa.RecordBatch], part=part, final=final) -> Iterator[pa.RecordBatch]:
-            automaton = _automaton(part.value) if part.value else None
+            numbers, automaton = part.value.numbers, _automaton(part.value) if part.value.items else None
+            if kept_text:
+                batches = (batch.append_column("text", batch.column("row").field("text")) for batch in batches)
             for rows in text_slices(batches):
                 counts, hits, items = [], [], []
                 for text, old_hits, old_items in zip(rows.column("text").cast(pa.binary()).to_pylist(), rows.column("hits").to_pylist(), rows.column("items").to_pylist(), strict=True):
                     text = text or b""
                     words = text.translate(_WORDS).split()
-                    runs, names = _scan(b" %s " % b" ".join(words), automaton) if automaton and words else ([], set())
+                    runs, names = _scan(words, numbers, automaton) if automaton and words else ([], set())
                     runs += [(run["first"], run["last"]) for run in old_hits or ()]
                     counts.append(len(words))
                     hits.append(_placed(text, runs) if runs else [])
                     items.append(sorted(names.union(old_items or ())))
-                columns = {"row": rows.column("row")} | ({} if final else {"text": rows.column("text")})
+                columns = {"row": rows.column("row")} | ({} if final or kept_text else {"text": rows.column("text")})
                 columns |= {"n_words": pa.array(counts, pa.int64()), "hits": pa.array(hits, pa.list_(RUN)), "items": pa.array(items, pa.list_(pa.string()))}
                 yield pa.RecordBatch.from_pydict(columns)
 
-        found = found.mapInArrow(scan, f"row {row}, {'' if final else 'text string, '}{FOUND}")
+        found = found.mapInArrow(scan, f"row {row}, {'' if final or kept_text else 'text string, '}{FOUND}")
         found = found if final else materialize(found)
     return found
 
