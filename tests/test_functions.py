@@ -111,3 +111,10 @@ def test_match_key_tries_no_long_pattern(spark):
     # A pattern that lists hundreds of characters is tried one by one on every letter of every name.
     plan = spark.range(1).select(match_key(F.col("id").cast("string")))._jdf.queryExecution().analyzed().toString()
     assert "RLIKE" not in plan
+
+
+def test_dates_need_no_formatter(spark):
+    cells = spark.createDataFrame([("5/1/2024 7:05",), ("05/01/2024 07:05",), (" 2024-01-05 07:05 ",), ("2024-1-5",), ("2024",)], "cell string")
+    parsed = cells.select(parse_ticket_timestamp(F.col("cell")).alias("t"))
+    assert [row.t for row in parsed.collect()] == [dt.datetime(2024, 1, 5, 7, 5)] * 3 + [None] * 2
+    assert "gettimestamp" not in parsed._jdf.queryExecution().optimizedPlan().toString().lower()
