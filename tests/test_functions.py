@@ -56,6 +56,16 @@ def test_match_key_folds_letters_of_any_kind(spark):
     assert [match_key_py(t) for t in keys] == list(keys.values())
 
 
+def test_match_key_needs_no_pattern_for_plain_names(spark):
+    # Only texts in other scripts reach the pattern, which takes far longer than the rest.
+    names = {"A & B  S/A": "a b s a", " (Ana_Só)\t": "ana so", "a\x00b\x7f": "a b", "--": ""}
+    df = spark.createDataFrame([(t,) for t in names], "t string")
+    plan = df.select(match_key(F.col("t")).alias("k"))
+    assert [r.k for r in plan.collect()] == list(names.values()) == [match_key_py(t) for t in names]
+    steps = plan._jdf.queryExecution().analyzed().toString()
+    assert steps.count("regexp_replace") == steps.count("ELSE regexp_replace") == 1
+
+
 def test_trim_keeps_inner_text(spark):
     df = spark.createDataFrame([("  Beta  Sul\t",), ("   ",)], "t string")
     assert [r[0] for r in df.select(trim_ws(F.col("t"))).collect()] == ["Beta  Sul", ""]
