@@ -56,19 +56,42 @@ class _Words:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer, self.places, self.tokens, self.bounds = tokenizer, {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        vocabulary = tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)  # bytes of each token, if it spells one by a character
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def tokenise(self, words: list[bytes], joined: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of the words, one after the other, and how many each has.
+
+        Words that may follow each other in a text can be ``joined``: one long text takes far less time than many
+        short ones.  The bytes of its tokens tell where each word ends; if they don't, each is tokenised alone.
+        """
+        if joined:
+            ids = np.array(self.tokenizer.encode_batch_fast([str(b"".join(words), "utf-8", "replace")], add_special_tokens=False)[0].ids, np.uint32)
+            ends, stops = np.cumsum(self.sizes[ids]), np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+            last = np.searchsorted(ends, stops)
+            if len(ends) and ends[-1] == stops[-1] and (ends[last] == stops).all():
+                return ids, np.diff(last, prepend=-1)
+        texts = [str(word, "utf-8", "replace") for word in words]
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
     def look_up(self, words: list[bytes]) -> np.ndarray:
         """Places of the words; unknown ones are tokenised first."""
         if len(self.places) > CACHED_WORDS:
             self.__init__(self.tokenizer)
         new = [word for word in words if word not in self.places]
+        # A space after a visible ASCII character always begins a new token.
+        spaced = [word for word in new if word[0] == 0x20 < word[-1] < 0x7F]
+        others = [word for word in new if not word[0] == 0x20 < word[-1] < 0x7F]
+        new = spaced + others
         tokens, bounds, end = [self.tokens], [self.bounds], len(self.tokens)
-        for first in range(0, len(new), WORDS_AT_ONCE):
-            texts = [str(word, "utf-8", "replace") for word in new[first : first + WORDS_AT_ONCE]]
-            found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            tokens.append(np.fromiter(chain.from_iterable(found), np.uint32))
-            bounds.append(end + np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
-            end = bounds[-1][-1]
+        for group in (spaced, others):
+            for first in range(0, len(group), WORDS_AT_ONCE):
+                found, counts = self.tokenise(group[first : first + WORDS_AT_ONCE], joined=group is spaced)
+                tokens.append(found)
+                bounds.append(end + np.cumsum(counts))
+                end = bounds[-1][-1]
         self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
         self.tokens, self.bounds = np.concatenate(tokens), np.concatenate(bounds)
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))

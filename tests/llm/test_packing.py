@@ -38,6 +38,25 @@ def test_pieces_are_the_tokens_of_the_text(spark, rows):
         assert [row.start for row in own] == np.cumsum([0, *(row.length for row in own[:-1])]).tolist()
 
 
+def test_words_are_tokenised_together():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    words = packing._Words(tokenizer)
+    texts = [b" kara", b" L\xc3\xb6we7", b"  it", b" ?!", b" x" * 40, b" \xe6\xbc\xa2a"]
+    alone, together = words.tokenise(texts, joined=False), words.tokenise(texts, joined=True)
+    assert [part.tolist() for part in alone] == [part.tolist() for part in together]
+    calls = []
+
+    class Counting:
+        get_vocab = tokenizer.get_vocab
+
+        def encode_batch_fast(self, batch, add_special_tokens):
+            calls.append(len(batch))
+            return tokenizer.encode_batch_fast(batch, add_special_tokens=add_special_tokens)
+
+    packing._Words(Counting()).look_up(texts)
+    assert calls == [1]
+
+
 def test_sequences_have_no_gaps_and_lose_nothing(spark, rows):
     table = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id long, text string, offset string")
     pieces = packing.token_pieces(table.repartition(5), TOKENIZER, capacity=100)
