@@ -14,6 +14,7 @@ import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 from xml.etree.ElementTree import ParseError
+from xml.parsers.expat import ExpatError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -71,13 +72,19 @@ def read_csv(content: bytes) -> tuple[Iterator[list[str]], str, str]:
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["file_name", "file_format", "uploaded_at", "record_no", "cells", "encoding", "delimiter", "error"]
     types = [pa.string(), pa.string(), pa.timestamp("us", "UTC"), pa.int32(), pa.list_(pa.string()), pa.string(), pa.string(), pa.string()]
-    batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)], names)
+
+    def batch_of(cells: list[list[str] | None], numbers: range, **of_file: object) -> pa.RecordBatch:
+        """Records of one file; what they share is given once."""
+        columns = {"record_no": pa.array(numbers, pa.int32()), "cells": pa.array(cells, types[4])}
+        repeated = lambda name, kind: pa.repeat(pa.scalar(of_file.get(name), kind), len(cells))
+        return pa.RecordBatch.from_arrays([columns[name] if name in columns else repeated(name, kind) for name, kind in zip(names, types, strict=True)], names)
+
     for batch in batches:
         for name, uploaded_at, content in zip(*(batch.column(i) for i in range(3)), strict=True):
             name, uploaded_at, content = name.as_py(), uploaded_at.as_py(), content.as_py()
             kind = name.rpartition(".")[2].lower()
-            encoding = delimiter = None
-            rows: list[tuple] = []
+            encoding = delimiter = header = failed = None
+            rows: list[list[str]] = []
             try:
                 if kind in WORKBOOK_FORMATS:
                     records = read_first_sheet(content)
@@ -85,17 +92,19 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     records, encoding, delimiter = read_csv(content)
                 else:
                     raise ValueError("unsupported format")
-                header = next(records, None)
-                if header is None:
+                first = next(records, None)
+                if first is None:
                     raise ValueError("no header")
-                header[:1] = [header[0].lstrip(MARK)] if header else []
-                rows = [(name, kind, uploaded_at, number, cells, None, None, None) for number, cells in enumerate(records, 1)]
-                listed = (name, kind, uploaded_at, 0, header, encoding, delimiter, None)
-            except (ValueError, KeyError, IndexError, AttributeError, EOFError, csv.Error, zipfile.BadZipFile, ParseError) as error:
-                listed, rows = (name, kind, uploaded_at, 0, None, encoding, delimiter, str(error) or type(error).__name__), []
-            yield batch_of([listed])
-            for first in range(0, len(rows), RECORDS_AT_ONCE):
-                yield batch_of(rows[first : first + RECORDS_AT_ONCE])
+                first[:1] = [first[0].lstrip(MARK)] if first else []
+                rows = list(records)
+                header = first
+            except (ValueError, KeyError, IndexError, AttributeError, EOFError, csv.Error, zipfile.BadZipFile, ParseError, ExpatError) as error:
+                failed = str(error) or type(error).__name__
+            of_file = {"file_name": name, "file_format": kind, "uploaded_at": uploaded_at}
+            yield batch_of([header], range(1), **of_file, encoding=encoding, delimiter=delimiter, error=failed)
+            for start in range(0, len(rows), RECORDS_AT_ONCE):
+                cells = rows[start : start + RECORDS_AT_ONCE]
+                yield batch_of(cells, range(start + 1, start + 1 + len(cells)), **of_file)
 
 
 def read_uploads(spark: SparkSession, folder: str) -> Uploads:

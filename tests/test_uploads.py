@@ -90,3 +90,33 @@ def test_workbooks_with_shared_texts_and_gaps():
         new.writestr("xl/sharedStrings.xml", f"<sst {name}><si><t>um</t></si><si><r><t>do</t></r><r><t>is</t></r></si></sst>")
         new.writestr("xl/worksheets/sheet1.xml", f'<worksheet {name}><sheetData><row><c r="A1" t="s"><v>1</v></c><c r="AB1" t="s"><v>0</v></c></row></sheetData></worksheet>')
     assert list(workbooks.read_first_sheet(made.getvalue())) == [["dois", *[""] * 26, "um"]]
+
+
+def test_cells_of_a_sheet_in_every_form():
+    import io
+    import zipfile
+
+    cells = (
+        '<c t="inlineStr"><is><r><t>do</t></r><r><t>is &amp; </t></r><rPh sb="0" eb="1"><t>aid</t></rPh></is></c>'
+        '<c t="str"><f>A1</f><v>_x0041_b</v></c><c/><c r="E1"><v>4.5</v></c><c t="inlineStr"><is><t>fim</t></is></c>'
+    )
+    made = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbooks.write_workbook({"A": []}))) as old, zipfile.ZipFile(made, "w") as new:
+        for part in old.namelist():
+            text = old.read(part).decode()
+            new.writestr(part, text.replace("<sheetData>", f"<sheetData>\n <row>{cells}</row><row/>") if "sheet1" in part else text)
+    assert list(workbooks.read_first_sheet(made.getvalue())) == [["dois & ", "Ab", "", "", "4.5", "fim"], []]
+
+
+def test_a_damaged_sheet_is_listed_and_gives_no_records(spark, tmp_path):
+    import io
+    import zipfile
+
+    made = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbooks.write_workbook({"A": [["x"], ["1"]]}))) as old, zipfile.ZipFile(made, "w") as new:
+        for part in old.namelist():
+            new.writestr(part, old.read(part).replace(b"</sheetData>", b"") if "sheet1" in part else old.read(part))
+    (tmp_path / "cut.xlsx").write_bytes(made.getvalue())
+    found = uploads.read_uploads(spark, str(tmp_path))
+    assert [(row.header, bool(row.error)) for row in found.files.collect()] == [(None, True)]
+    assert found.records.count() == 0
